@@ -19,6 +19,7 @@ from starmart.operators import calendar as cal
 from starmart.operators import dimensions as dims
 from starmart.operators import facts, matching, netting
 from starmart.operators.currency import backfill_crc
+from starmart.session import cut_lineage
 from starmart.sources import ErpExtract, read_erp, read_month_table, read_rate_lines
 
 
@@ -182,24 +183,34 @@ class Build:
         return out
 
 
+def settle(t: Tables, names: list[str]) -> Tables:
+    """Materialise the named tables in the checkpoint folder so later stages read them, not their lineage."""
+    return replace(t, **{n: cut_lineage(getattr(t, n)) for n in names})
+
+
 def fresh_build(spark: SparkSession, folder: str, skip_sql: bool = False, skip_json: bool = False,
                 skip_fx: bool = False, erp: ErpExtract | None = None) -> Build:
-    """The warehouse a reset followed by a full load of ``folder``'s tables leaves (nothing written)."""
+    """The warehouse a reset followed by a full load of ``folder``'s tables leaves.
+
+    Nothing is written to a warehouse; each stage's tables are checkpointed so
+    the next stage (and any report) starts from stored rows instead of
+    re-planning every earlier stage.
+    """
     t = reset(spark)
     stages: dict[str, StageResult] = {}
     if not skip_fx:
         stages["rates"] = load_rates(t, read_rate_lines(spark, folder))
-        t = stages["rates"].tables
+        t = settle(stages["rates"].tables, ["calendar"])
     if not skip_sql:
         erp = erp or read_erp(spark, folder)
         stages["dimensions"] = load_dimensions(t, erp)
-        t = stages["dimensions"].tables
+        t = settle(stages["dimensions"].tables, ["country", "salesperson", "product", "customer"])
         stages["erp"] = load_erp_facts(t, erp)
-        t = stages["erp"].tables
+        t = settle(stages["erp"].tables, ["fact"])
     if not skip_json:
         stages["json"] = load_json_facts(t, read_month_table(spark, folder))
-        t = stages["json"].tables
+        t = settle(stages["json"].tables, ["customer", "currency", "product", "calendar", "fact"])
     if not skip_fx:
         stages["backfill"] = backfill(t)
-        t = stages["backfill"].tables
+        t = settle(stages["backfill"].tables, ["fact"])
     return Build(t, stages)
