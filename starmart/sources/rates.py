@@ -57,6 +57,7 @@ def read_rate_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             raise ValueError(f"not a .csv rate file: {p}")
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "FAILFAST").option("multiLine", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(paths))
     raw = normalize_headers(raw)
     numbered = raw.select(
