@@ -21,7 +21,9 @@ part small:
    share a candidate, so clusters are independent -- a walk-in customer with
    many items and prices splits into many small groups.
 3. ``cogroup(...).applyInPandas`` runs the sequential depletion per cluster on
-   integer micro-units, so quantity comparisons are exact.
+   integer micro-units, so quantity comparisons are exact. Clusters are
+   hashed into buckets (a few per shuffle partition) and one Python call
+   matches every cluster of a bucket, since most clusters hold one credit.
 """
 
 from __future__ import annotations
@@ -84,29 +86,29 @@ def price_clusters(credits: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     line the exact test would accept.
     """
     tol = _tolerance(F.col("price")) * F.lit(1 + 1e-9) + F.lit(1e-12)
-    bands = credits.select(*GROUP_KEYS, (F.col("price") - tol).alias("pos"), F.lit(0).alias("kind"),
-                           (F.col("price") + tol).alias("hi"), "doc_entry", "line_num")
-    points = lines.select(*GROUP_KEYS, F.col("price").alias("pos"), F.lit(1).alias("kind"),
-                          F.lit(None).cast("double").alias("hi"), "doc_entry", "line_num")
+    # Both sides carry their own columns through the sweep, so no join back is needed.
+    bands = credits.select("*", (F.col("price") - tol).alias("pos"), F.lit(0).alias("kind"),
+                           (F.col("price") + tol).alias("hi"))
+    points = lines.select("*", F.col("price").alias("pos"), F.lit(1).alias("kind"),
+                          F.lit(None).cast("double").alias("hi"))
     order = ["pos", "kind", "doc_entry", "line_num"]
     upto = Window.partitionBy(*GROUP_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*GROUP_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    swept = (bands.unionByName(points)
+    swept = (bands.unionByName(points, allowMissingColumns=True)
              .withColumn("_reach_before", F.max("hi").over(before))
              .withColumn("_opens", (F.col("kind") == 0)
                          & (F.col("_reach_before").isNull() | (F.col("pos") > F.col("_reach_before"))))
              .withColumn("cluster", F.sum(F.col("_opens").cast("int")).over(upto))
              .withColumn("_reach", F.max("hi").over(upto)))
-    credit_tags = swept.where("kind = 0").select(*GROUP_KEYS, "doc_entry", "line_num",
-                                                 F.col("cluster").alias("credit_cluster"))
-    line_tags = swept.where((F.col("kind") == 1) & (F.col("_reach") >= F.col("pos"))).select(
-        *GROUP_KEYS, "doc_entry", "line_num", F.col("cluster").alias("line_cluster")).distinct()
-    return (credits.join(credit_tags, [*GROUP_KEYS, "doc_entry", "line_num"]),
-            lines.join(line_tags, [*GROUP_KEYS, "doc_entry", "line_num"]))
+    tagged_credits = swept.where("kind = 0").select(*credits.columns, F.col("cluster").alias("credit_cluster"))
+    # Fresh aliases give the line side its own column ids, so both sides can later meet in one cogroup.
+    tagged_lines = swept.where((F.col("kind") == 1) & (F.col("_reach") >= F.col("pos"))).select(
+        *[F.col(c).alias(c) for c in lines.columns], F.col("cluster").alias("line_cluster"))
+    return tagged_credits, tagged_lines
 
 
-def _match_cluster(credits: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-    """Sequential depletion within one cluster (pandas, runs on an executor)."""
+def _match_cluster(credits: pd.DataFrame, lines: pd.DataFrame) -> list[tuple]:
+    """Sequential depletion within one cluster (runs on an executor); one result tuple per credit."""
     credits = credits.sort_values(["doc_entry", "line_num"], kind="stable")
     n = len(lines)
     if n:
@@ -142,12 +144,36 @@ def _match_cluster(credits: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
         rem[i] = max(0, rem[i] - need)
         kind = "matched_prior" if prior.size else "matched_later"
         out.append((c.doc_entry, c.line_num, int(entry[i]), int(line[i]), int(num[i]), int(days[i]), kind))
-    return pd.DataFrame(out, columns=["credit_entry", "credit_line", "inv_entry", "inv_line",
-                                      "inv_doc_num", "inv_days", "outcome"])
+    return out
+
+
+_CLUSTER_KEYS = [*GROUP_KEYS, "cluster"]
+_EMPTY = pd.DataFrame(columns=["credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num",
+                               "inv_days", "outcome"])
+
+
+def _match_bucket(credits: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
+    """Run the sequential matcher for every cluster that hashed into one bucket.
+
+    Most clusters hold a single credit; matching a bucket of them per Python
+    call keeps the per-call overhead off the hot path.
+    """
+    if credits.empty:
+        return _EMPTY
+    by_cluster = dict(iter(lines.groupby(_CLUSTER_KEYS, sort=False, dropna=False))) if len(lines) else {}
+    empty_lines = lines.iloc[0:0]
+    out = [row for key, c in credits.groupby(_CLUSTER_KEYS, sort=False, dropna=False)
+           for row in _match_cluster(c, by_cluster.get(key, empty_lines))]
+    return pd.DataFrame(out, columns=_EMPTY.columns) if out else _EMPTY
+
+
+def match_buckets(spark_conf_partitions: int) -> int:
+    """Buckets the clusters are hashed into: a few per shuffle partition."""
+    return max(1, 4 * spark_conf_partitions)
 
 
 def match_credits(invoices: DataFrame, invoice_lines: DataFrame, credit_notes: DataFrame,
-                  credit_lines: DataFrame) -> DataFrame:
+                  credit_lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per credit line with a header: the invoice line it reverses, or nulls.
 
     Columns: credit_entry, credit_line, inv_entry, inv_line, inv_doc_num,
@@ -175,9 +201,13 @@ def match_credits(invoices: DataFrame, invoice_lines: DataFrame, credit_notes: D
                                    _days("doc_date").alias("days"), _micro("quantity").alias("qty"), "price")
     cols_l = tagged_lines.select(*GROUP_KEYS, F.col("line_cluster").alias("cluster"), "doc_entry", "line_num", "slp_code", "doc_num",
                                  _days("doc_date").alias("days"), _micro("quantity").alias("qty"), "price")
-    keys = [*GROUP_KEYS, "cluster"]
-    matched = (cols_c.groupBy(*keys).cogroup(cols_l.groupBy(*keys))
-               .applyInPandas(_match_cluster, MATCH_SCHEMA))
+    if buckets is None:
+        buckets = match_buckets(int(credits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucket = F.pmod(F.xxhash64(*_CLUSTER_KEYS), F.lit(buckets)).alias("_bucket")
+    matched = (cols_c.select("*", bucket).groupBy("_bucket")
+               .cogroup(cols_l.select("*", bucket).groupBy("_bucket"))
+               .applyInPandas(lambda c, l: _match_bucket(c.drop(columns="_bucket"), l.drop(columns="_bucket")),
+                              MATCH_SCHEMA))
     out = matched.unionByName(skipped).unionByName(unkeyed)
     return out.select("credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num",
                       F.date_add(F.lit(_EPOCH).cast("date"), F.col("inv_days")).alias("inv_doc_date"),
