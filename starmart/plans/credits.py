@@ -177,3 +177,35 @@ def late_documents(spark: SparkSession, folder: str, days: int = 7) -> DataFrame
     return docs.groupBy("doc_type", F.year("doc_date").alias("year"), F.month("doc_date").alias("month")).agg(
         F.count("*").alias("documents"), F.count_if(late).alias("late"),
         F.avg(F.when(late, delay)).alias("avg_late_delay"), F.max(delay).alias("max_delay"))
+
+
+# DuckDB SQL over the input tables stating what late_documents returns.
+LATE_DOCUMENTS_SQL = """
+WITH d AS (
+  SELECT 'invoice' AS doc_type, doc_date, date_diff('day', doc_date, CAST(create_ts AS DATE)) AS delay FROM invoices
+  UNION ALL
+  SELECT 'credit', doc_date, date_diff('day', doc_date, CAST(create_ts AS DATE)) FROM credit_notes
+)
+SELECT doc_type, CAST(year(doc_date) AS INTEGER) AS year, CAST(month(doc_date) AS INTEGER) AS month,
+       count(*) AS documents, count(*) FILTER (WHERE delay > 7) AS late,
+       avg(delay) FILTER (WHERE delay > 7) AS avg_late_delay, CAST(max(delay) AS INTEGER) AS max_delay
+FROM d GROUP BY 1, 2, 3
+"""
+
+# DuckDB SQL over the input tables stating what returns_rate_by_item returns.
+RETURNS_RATE_BY_ITEM_SQL = """
+WITH sold AS (
+  SELECT upper(regexp_replace(l.item_code, '^\\s+|\\s+$', '', 'g')) AS item, sum(l.quantity) AS q
+  FROM invoice_lines l JOIN invoices h ON l.doc_entry = h.doc_entry WHERE l.quantity > 0 GROUP BY 1
+), ret AS (
+  SELECT upper(regexp_replace(l.item_code, '^\\s+|\\s+$', '', 'g')) AS item, sum(l.quantity) AS q
+  FROM credit_lines l JOIN credit_notes h ON l.doc_entry = h.doc_entry GROUP BY 1
+), both_sides AS (
+  SELECT coalesce(s.item, r.item) AS item_code, coalesce(s.q, 0) AS sold, coalesce(r.q, 0) AS returned
+  FROM sold s FULL JOIN ret r ON s.item = r.item
+)
+SELECT item_code, CAST(sold AS DECIMAL(31,6)) AS sold, CAST(returned AS DECIMAL(31,6)) AS returned,
+       CASE WHEN sold = 0 THEN NULL ELSE CAST(returned AS DOUBLE) / CAST(sold AS DOUBLE) END AS rate
+FROM both_sides
+WHERE item_code IS NOT NULL AND item_code <> '' AND (sold > 0 OR returned > 0)
+"""

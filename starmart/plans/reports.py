@@ -10,7 +10,7 @@ from starmart.functions import currency_code, normalize_key, times_rate
 from starmart.operators import currency, facts
 from starmart.operators.ordering import running_total
 from starmart.plans import model
-from starmart.plans.netting import calendar_from_rates, erp_net_rows
+from starmart.plans.netting import NET_SALES_SQL, calendar_from_rates, erp_net_rows
 from starmart.sources import read_erp, read_month_table
 
 MONEY_SUM = "decimal(31,6)"
@@ -171,6 +171,17 @@ def currency_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("rows"), F.sum("amount").cast(MONEY_SUM).alias("amount")))
 
 
+# DuckDB SQL over the input tables stating what currency_mix_monthly returns.
+CURRENCY_MIX_MONTHLY_SQL = f"""
+WITH net AS ({NET_SALES_SQL}),
+coded AS (SELECT doc_date, upper(regexp_replace(doc_cur, '^\\s+|\\s+$', '', 'g')) AS code, amount FROM net)
+SELECT CAST(year(doc_date) AS INTEGER) AS year, CAST(month(doc_date) AS INTEGER) AS month,
+       CASE WHEN code = 'COL' THEN 'CRC' WHEN code = '' THEN NULL ELSE code END AS currency,
+       count(*) AS rows, CAST(sum(amount) AS DECIMAL(31,6)) AS amount
+FROM coded GROUP BY 1, 2, 3
+"""
+
+
 def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     """USD sales valued at each sale date's rate and at the latest known rate, per month."""
     cal = calendar_from_rates(spark, folder)
