@@ -209,3 +209,59 @@ SELECT item_code, CAST(sold AS DECIMAL(31,6)) AS sold, CAST(returned AS DECIMAL(
 FROM both_sides
 WHERE item_code IS NOT NULL AND item_code <> '' AND (sold > 0 OR returned > 0)
 """
+
+# DuckDB SQL over the input tables stating what over_credited_lines returns.
+OVER_CREDITED_LINES_SQL = """
+WITH sold AS (SELECT doc_entry, line_num, sum(quantity) AS sold FROM invoice_lines GROUP BY 1, 2),
+cred AS (
+  SELECT base_entry AS doc_entry, base_line AS line_num, sum(quantity) AS credited
+  FROM credit_lines l
+  WHERE base_entry IS NOT NULL AND base_line IS NOT NULL AND base_line >= 0
+    AND EXISTS (SELECT 1 FROM credit_notes h WHERE h.doc_entry = l.doc_entry)
+  GROUP BY 1, 2
+)
+SELECT s.doc_entry, s.line_num, CAST(s.sold AS DECIMAL(31,6)) AS sold, CAST(c.credited AS DECIMAL(31,6)) AS credited
+FROM sold s JOIN cred c ON s.doc_entry = c.doc_entry AND s.line_num = c.line_num
+WHERE c.credited > s.sold + 0.000001
+"""
+
+# DuckDB SQL over the input tables stating what orphan_lines returns.
+ORPHAN_LINES_SQL = """
+SELECT 'invoice' AS doc_type, doc_entry, count(*) AS lines, CAST(sum(quantity) AS DECIMAL(31,6)) AS quantity,
+       CAST(sum(line_total) AS DECIMAL(31,6)) AS amount
+FROM invoice_lines l WHERE NOT EXISTS (SELECT 1 FROM invoices h WHERE h.doc_entry = l.doc_entry) GROUP BY doc_entry
+UNION ALL
+SELECT 'credit', doc_entry, count(*), CAST(sum(quantity) AS DECIMAL(31,6)), CAST(sum(line_total) AS DECIMAL(31,6))
+FROM credit_lines l WHERE NOT EXISTS (SELECT 1 FROM credit_notes h WHERE h.doc_entry = l.doc_entry) GROUP BY doc_entry
+"""
+
+# DuckDB SQL over the input tables stating what repeated_document_lines returns.
+REPEATED_DOCUMENT_LINES_SQL = """
+SELECT 'invoice' AS doc_type, doc_entry, line_num, count(*) AS copies,
+       count(DISTINCT {'i': item_code, 'q': quantity, 't': line_total}) = 1 AS identical
+FROM invoice_lines GROUP BY doc_entry, line_num HAVING count(*) >= 2
+UNION ALL
+SELECT 'credit', doc_entry, line_num, count(*),
+       count(DISTINCT {'i': item_code, 'q': quantity, 't': line_total, 'e': base_entry, 'b': base_line}) = 1
+FROM credit_lines GROUP BY doc_entry, line_num HAVING count(*) >= 2
+"""
+
+# DuckDB SQL over the input tables stating what gross_returns_net_monthly returns.
+GROSS_RETURNS_NET_MONTHLY_SQL = """
+WITH rows_ AS (
+  SELECT h.doc_date AS d, h.doc_cur AS cur, l.line_total AS g, CAST(0 AS DECIMAL(21,6)) AS r
+  FROM invoice_lines l JOIN invoices h ON l.doc_entry = h.doc_entry
+  UNION ALL
+  SELECT CASE WHEN l.base_entry IS NOT NULL AND i.doc_entry IS NOT NULL THEN i.doc_date ELSE h.doc_date END,
+         h.doc_cur, CAST(0 AS DECIMAL(21,6)), l.line_total
+  FROM credit_lines l JOIN credit_notes h ON l.doc_entry = h.doc_entry
+  LEFT JOIN invoices i ON i.doc_entry = l.base_entry
+), coded AS (
+  SELECT d, upper(regexp_replace(cur, '^\\s+|\\s+$', '', 'g')) AS code, g, r FROM rows_
+)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CASE WHEN code = 'COL' THEN 'CRC' WHEN code = '' THEN NULL ELSE code END AS currency,
+       CAST(sum(g) AS DECIMAL(31,6)) AS gross, CAST(sum(r) AS DECIMAL(31,6)) AS returns,
+       CAST(sum(g) - sum(r) AS DECIMAL(32,6)) AS net
+FROM coded GROUP BY 1, 2, 3
+"""

@@ -12,6 +12,10 @@ CASES = [
     (credits.late_documents, credits.LATE_DOCUMENTS_SQL),
     (credits.returns_rate_by_item, credits.RETURNS_RATE_BY_ITEM_SQL),
     (reports.currency_mix_monthly, reports.CURRENCY_MIX_MONTHLY_SQL),
+    (credits.over_credited_lines, credits.OVER_CREDITED_LINES_SQL),
+    (credits.orphan_lines, credits.ORPHAN_LINES_SQL),
+    (credits.repeated_document_lines, credits.REPEATED_DOCUMENT_LINES_SQL),
+    (credits.gross_returns_net_monthly, credits.GROSS_RETURNS_NET_MONTHLY_SQL),
 ]
 
 
