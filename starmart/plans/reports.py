@@ -10,6 +10,7 @@ from starmart.functions import currency_code, normalize_key, times_rate
 from starmart.operators import currency, facts
 from starmart.operators.ordering import running_total
 from starmart.plans import model
+from starmart.plans.calendar_sql import RATES_TO_TIME_SQL
 from starmart.plans.netting import NET_SALES_SQL, calendar_from_rates, erp_net_rows
 from starmart.sources import read_erp, read_month_table
 
@@ -392,3 +393,38 @@ def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
     e = read_erp(spark, folder)
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_entry")), F.lit(1 << 53)).cast("double") / float(1 << 53)
     return e.invoices.where(u < fraction).select("doc_entry", currency_code("doc_cur").alias("currency"))
+
+
+# DuckDB SQL over the input tables stating what rate_gaps returns.
+RATE_GAPS_SQL = f"""
+WITH cal AS ({RATES_TO_TIME_SQL}),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM cal),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+rateless AS (
+  SELECT d FROM days WHERE NOT EXISTS (SELECT 1 FROM cal WHERE cal.date = days.d AND cal.tc_usd_crc IS NOT NULL)
+),
+runs AS (SELECT d, d - CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS grp FROM rateless)
+SELECT min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS days FROM runs GROUP BY grp
+"""
+
+# DuckDB SQL over the input tables stating what monthly_rate_stats returns.
+MONTHLY_RATE_STATS_SQL = f"""
+WITH cal AS ({RATES_TO_TIME_SQL})
+SELECT year, CAST(month AS INTEGER) AS month, CAST(count(*) AS INTEGER) AS days,
+       CAST(count(tc_usd_crc) AS INTEGER) AS rated_days, avg(CAST(tc_usd_crc AS DOUBLE)) AS avg_rate,
+       min(tc_usd_crc) AS min_rate, max(tc_usd_crc) AS max_rate,
+       arg_min(tc_usd_crc, date) FILTER (WHERE tc_usd_crc IS NOT NULL) AS first_rate,
+       arg_max(tc_usd_crc, date) FILTER (WHERE tc_usd_crc IS NOT NULL) AS last_rate
+FROM cal GROUP BY year, month
+"""
+
+# DuckDB SQL over the input tables stating what customer_cohorts returns.
+CUSTOMER_COHORTS_SQL = """
+WITH c AS (
+  SELECT nullif(upper(regexp_replace(card_code, '^\\s+|\\s+$', '', 'g')), '') AS cust, doc_date FROM invoices
+), f AS (SELECT cust, min(doc_date) AS first FROM c WHERE cust IS NOT NULL GROUP BY 1)
+SELECT CAST(year(first) AS INTEGER) AS cohort_year, CAST(month(first) AS INTEGER) AS cohort_month,
+       CAST((year(doc_date) * 12 + month(doc_date)) - (year(first) * 12 + month(first)) AS INTEGER) AS "offset",
+       count(DISTINCT c.cust) AS customers
+FROM c JOIN f ON c.cust = f.cust GROUP BY 1, 2, 3
+"""

@@ -16,6 +16,9 @@ CASES = [
     (credits.orphan_lines, credits.ORPHAN_LINES_SQL),
     (credits.repeated_document_lines, credits.REPEATED_DOCUMENT_LINES_SQL),
     (credits.gross_returns_net_monthly, credits.GROSS_RETURNS_NET_MONTHLY_SQL),
+    (reports.rate_gaps, reports.RATE_GAPS_SQL),
+    (reports.monthly_rate_stats, reports.MONTHLY_RATE_STATS_SQL),
+    (reports.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
 ]
 
 
