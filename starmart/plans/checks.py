@@ -187,3 +187,16 @@ def unresolved_customer_attributes(spark: SparkSession, folder: str) -> DataFram
                 .select(F.lit(attr).alias("attribute"), "reason", F.col("customers").cast("long"),
                         F.when(F.col("reason") == "unknown", F.col("_example")).alias("example")))
     return reasons("zone", "u_zona", zones).unionByName(reasons("country", "country", countries))
+
+
+# DuckDB SQL over the input tables stating what normalized_key_collisions returns.
+NORMALIZED_KEY_COLLISIONS_SQL = """
+WITH raw AS (
+  SELECT DISTINCT 'partners' AS source, card_code AS raw FROM partners
+  UNION ALL SELECT DISTINCT 'products', item_code FROM products
+), normal AS (
+  SELECT source, raw, upper(regexp_replace(raw, '^[\\s\\pZ\\x{0085}]+|[\\s\\pZ\\x{0085}]+$', '', 'g')) AS code FROM raw
+)
+SELECT source, code, count(*) AS spellings, list_sort(list(raw)) AS variants
+FROM normal WHERE code IS NOT NULL AND code <> '' GROUP BY source, code HAVING count(*) > 1
+"""

@@ -265,3 +265,37 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        CAST(sum(g) - sum(r) AS DECIMAL(32,6)) AS net
 FROM coded GROUP BY 1, 2, 3
 """
+
+# DuckDB SQL over the input tables stating what broken_credit_links returns.
+BROKEN_CREDIT_LINKS_SQL = """
+SELECT l.doc_entry AS credit_entry, l.line_num AS credit_line, l.base_entry, l.base_line,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM invoices i WHERE i.doc_entry = l.base_entry) THEN 'no_invoice'
+            WHEN l.base_line IS NULL OR l.base_line < 0 THEN 'line_unknown'
+            WHEN NOT EXISTS (SELECT 1 FROM invoice_lines il WHERE il.doc_entry = l.base_entry
+                             AND il.line_num = l.base_line) THEN 'no_line' END AS problem
+FROM credit_lines l
+WHERE l.base_entry IS NOT NULL AND (
+  NOT EXISTS (SELECT 1 FROM invoices i WHERE i.doc_entry = l.base_entry)
+  OR l.base_line IS NULL OR l.base_line < 0
+  OR NOT EXISTS (SELECT 1 FROM invoice_lines il WHERE il.doc_entry = l.base_entry AND il.line_num = l.base_line))
+"""
+
+# DuckDB SQL over the input tables stating what credit_lag_stats returns.
+CREDIT_LAG_STATS_SQL = """
+WITH lags AS (
+  SELECT i.doc_date AS sale_date, date_diff('day', i.doc_date, h.doc_date) AS lag
+  FROM credit_lines l JOIN credit_notes h ON l.doc_entry = h.doc_entry JOIN invoices i ON i.doc_entry = l.base_entry
+)
+SELECT CAST(year(sale_date) AS INTEGER) AS year, count(*) AS lines, CAST(min(lag) AS INTEGER) AS min_lag,
+       CAST(max(lag) AS INTEGER) AS max_lag, avg(lag) AS avg_lag, count(*) FILTER (WHERE lag < 0) AS before_sale
+FROM lags GROUP BY 1
+"""
+
+# DuckDB SQL over the input tables stating what earliest_documents returns.
+EARLIEST_DOCUMENTS_SQL = """
+SELECT doc_type, CAST(rank AS INTEGER) AS rank, doc_entry, doc_date FROM (
+  SELECT 'invoice' AS doc_type, doc_entry, doc_date, row_number() OVER (ORDER BY doc_date, doc_entry) AS rank FROM invoices
+  UNION ALL
+  SELECT 'credit', doc_entry, doc_date, row_number() OVER (ORDER BY doc_date, doc_entry) FROM credit_notes
+) WHERE rank <= 3
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import credits, reports
+from starmart.plans import checks, credits, reports
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -19,6 +19,10 @@ CASES = [
     (reports.rate_gaps, reports.RATE_GAPS_SQL),
     (reports.monthly_rate_stats, reports.MONTHLY_RATE_STATS_SQL),
     (reports.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
+    (credits.broken_credit_links, credits.BROKEN_CREDIT_LINKS_SQL),
+    (credits.credit_lag_stats, credits.CREDIT_LAG_STATS_SQL),
+    (credits.earliest_documents, credits.EARLIEST_DOCUMENTS_SQL),
+    (checks.normalized_key_collisions, checks.NORMALIZED_KEY_COLLISIONS_SQL),
 ]
 
 
