@@ -299,3 +299,10 @@ SELECT doc_type, CAST(rank AS INTEGER) AS rank, doc_entry, doc_date FROM (
   SELECT 'credit', doc_entry, doc_date, row_number() OVER (ORDER BY doc_date, doc_entry) FROM credit_notes
 ) WHERE rank <= 3
 """
+
+# DuckDB SQL over the input tables stating what shift_dates returns.
+SHIFT_DATES_SQL = """
+SELECT 'invoice' AS doc_type, doc_entry, CAST(doc_date + INTERVAL 4 YEAR AS DATE) AS doc_date FROM invoices
+UNION ALL
+SELECT 'credit', doc_entry, CAST(doc_date + INTERVAL 4 YEAR AS DATE) FROM credit_notes
+"""

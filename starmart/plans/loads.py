@@ -150,3 +150,14 @@ def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
               "json_rows_rejected", "calendar_inserted", "calendar_updated", "calendar_added_by_json",
               "crc_converted"]
     return build.metrics().where(F.col("metric").isin(wanted)).select("metric", F.col("value").cast("long"))
+
+
+# DuckDB SQL over the input tables stating what salesperson_dimension returns.
+SALESPERSON_DIMENSION_SQL = """
+WITH m AS (
+  SELECT CAST(slp_code AS VARCHAR) AS k,
+         arg_min(regexp_replace(slp_name, '^[\\s\\pZ\\x{0085}]+|[\\s\\pZ\\x{0085}]+$', '', 'g'), slp_code) AS name
+  FROM salespeople GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS idSalesperson, k AS spCode, name FROM m
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import checks, credits, reports
+from starmart.plans import checks, credits, loads, reports
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -23,6 +23,8 @@ CASES = [
     (credits.credit_lag_stats, credits.CREDIT_LAG_STATS_SQL),
     (credits.earliest_documents, credits.EARLIEST_DOCUMENTS_SQL),
     (checks.normalized_key_collisions, checks.NORMALIZED_KEY_COLLISIONS_SQL),
+    (credits.shift_dates, credits.SHIFT_DATES_SQL),
+    (loads.salesperson_dimension, loads.SALESPERSON_DIMENSION_SQL),
 ]
 
 
