@@ -161,3 +161,13 @@ WITH m AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS idSalesperson, k AS spCode, name FROM m
 """
+
+# DuckDB SQL over the input tables stating what country_dimension returns.
+COUNTRY_DIMENSION_SQL = """
+WITH m AS (
+  SELECT upper(regexp_replace(code, '^[\\s\\pZ\\x{0085}]+|[\\s\\pZ\\x{0085}]+$', '', 'g')) AS k,
+         arg_min(regexp_replace(name, '^[\\s\\pZ\\x{0085}]+|[\\s\\pZ\\x{0085}]+$', '', 'g'), code) AS name
+  FROM countries GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS idCountry, k AS iso2, name FROM m WHERE k <> ''
+"""

@@ -25,6 +25,7 @@ CASES = [
     (checks.normalized_key_collisions, checks.NORMALIZED_KEY_COLLISIONS_SQL),
     (credits.shift_dates, credits.SHIFT_DATES_SQL),
     (loads.salesperson_dimension, loads.SALESPERSON_DIMENSION_SQL),
+    (loads.country_dimension, loads.COUNTRY_DIMENSION_SQL),
 ]
 
 
