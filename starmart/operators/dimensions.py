@@ -4,26 +4,21 @@ A dimension row has an integer id, a business key and attributes. A load adds
 only members whose normalised key is not present yet, numbering them after the
 current largest id in key order; existing rows never change.
 
-Ids are assigned without funnelling the dimension through one task: rows are
-range-partitioned and sorted on a total order, numbered within each partition,
-and offset by the row counts of the earlier partitions (an aggregate with one
-row per partition).
+Ids are assigned without funnelling the dimension through one task: see
+``ordering.number_rows``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas as S
 from starmart.functions import normalize_key, strip_text
-
-
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
+from starmart.operators.ordering import number_rows
 
 
 def assign_ids(df: DataFrame, order: list[str], id_col: str, base: DataFrame | None = None) -> DataFrame:
@@ -31,23 +26,13 @@ def assign_ids(df: DataFrame, order: list[str], id_col: str, base: DataFrame | N
 
     ``order`` must identify a row (ties make ids arbitrary among equal rows).
     ``base`` is an optional one-row frame with a ``_base`` column: the largest id
-    already taken. The result is deterministic, so recomputing a lost partition
-    reproduces the same ids.
+    already taken.
     """
-    ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", 33)))
-    parts = ranked.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if base is not None:
-        parts = _one_row(parts).join(F.broadcast(_one_row(base.select("_base"))), "_one").drop("_one")
-    else:
-        parts = parts.withColumn("_base", F.lit(0))
-    # parts has one row per partition: a bounded broadcast.
-    out = ranked.join(F.broadcast(parts.select("_pid", "_first", "_before", "_base")), "_pid")
-    ids = (F.col("_base") + F.col("_before") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
-    return out.withColumn(id_col, ids).drop("_mid", "_pid", "_first", "_before", "_base")
+    numbered = number_rows(df, order, id_col)
+    if base is None:
+        return numbered.withColumn(id_col, F.col(id_col).cast("int"))
+    return (numbered.crossJoin(F.broadcast(base.select("_base")))  # one row
+            .withColumn(id_col, (F.col("_base") + F.col(id_col)).cast("int")).drop("_base"))
 
 
 def first_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:

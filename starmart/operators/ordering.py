@@ -1,24 +1,62 @@
-"""Order-dependent computations over a whole table without a single-task window."""
+"""Order-dependent computations over a whole table without a single-task window.
+
+Both steps of each computation, the count per partition and the numbering of its
+rows, read one stored copy of the partitioned rows. Planning the partitioning
+twice could deal the rows out differently and lose or repeat numbers.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import cut_lineage
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` stored once, with its partition ``_pid`` and a position ``_mid`` that grows within it."""
+    return (cut_lineage(df).withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_pid", F.shiftright("_mid", 33)))
+
+
+def _before(value: str) -> Column:
+    """Sum of ``value`` over the partitions before this one (one row per partition)."""
+    return F.coalesce(F.sum(value).over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def number_rows(df: DataFrame, order: list[Column | str], out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... in the total order ``order``, each number exactly once."""
+    ranged = _stored(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    parts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    parts = parts.select("_pid", "_first", _before("_n").alias("_offset"))
+    # parts has one row per partition: a bounded broadcast.
+    return (ranged.join(F.broadcast(parts), "_pid")
+            .withColumn(out, F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
+            .drop("_pid", "_mid", "_first", "_offset"))
+
 
 def running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` in the total order ``order`` over the whole table.
+    """Add ``out``: the running sum of ``value`` in the total order ``order`` over the whole table."""
+    ranged = _stored(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    parts = ranged.groupBy("_pid").agg(F.sum(value).alias("_part"))
+    parts = parts.select("_pid", _before("_part").alias("_offset"))
+    local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.join(F.broadcast(parts), "_pid")
+            .withColumn(out, F.col("_offset") + F.sum(value).over(local))
+            .drop("_pid", "_mid", "_offset"))
 
-    Rows are range-partitioned on the order, summed within each partition,
-    and offset by the totals of the earlier partitions (one row per
-    partition), so no task ever holds more than its range.
+
+def number_within(df: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Add ``out``: 0, 1, ... within each group of equal ``keys`` (not null), in no set order.
+
+    Rows are numbered per group and partition, then moved on by the group's
+    rows in earlier partitions, so a group of any size stays spread out.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    part_totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_part"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select("_pid", F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # offsets has one row per partition: a bounded broadcast.
-    return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, F.col("_offset") + F.sum(value).over(local))
-            .drop("_pid", "_offset"))
+    rows = _stored(df)
+    counts = rows.groupBy(*keys, "_pid").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy("_mid"))
+    return (rows.withColumn("_local", local).join(offsets, [*keys, "_pid"])
+            .withColumn(out, F.col("_offset") + F.col("_local") - 1)
+            .drop("_pid", "_mid", "_local", "_offset"))
