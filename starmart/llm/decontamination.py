@@ -1,7 +1,8 @@
 """Find benchmark passages in training documents by shared word n-grams.
 
-The benchmark's n-grams are broadcast and every n-gram of every document is
-looked up among them by hash; each hit is then compared word by word. Where the
+The benchmark's n-grams are broadcast in a hash table, each under its longest
+word, which is seldom a frequent one. One pass over the documents looks every
+word up there and compares the n-gram around each hit word by word. Where the
 benchmark has more n-grams than ``BLOCK``, it is broadcast and searched one
 block after another, so that a broadcast never outgrows an executor.
 """
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # between words, once A-Z are lower case
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK = 200_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -27,26 +27,33 @@ def words(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, n: int, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Distinct n-grams of the items: ``gram``, its length ``k``, its ``hash`` and the ``items`` that hold it.
+    """Distinct n-grams of the items: ``gram``, ``items`` that hold it, ``longest`` word (its place) and that word's ``hash``.
 
     An item of fewer than ``n`` words, but not none, is one shorter window.
     """
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), words(F.col(text)).alias("w"))
     rows = rows.where(F.size("w") > 0).withColumn("k", F.least(F.size("w"), F.lit(n)))
-    grams = rows.select("item", "k", F.explode(F.transform(
+    grams = rows.select("item", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("w") - F.col("k") + 1), lambda i: F.slice("w", i, F.col("k")))).alias("gram"))
-    return (grams.groupBy("gram", "k").agg(F.collect_set("item").alias("items"))
-            .withColumn("hash", F.xxhash64("gram")))
+    longest = F.array_max(F.transform("gram", lambda x, i: F.struct(F.length(x).alias("size"), i.alias("at"))))["at"]
+    return (grams.groupBy("gram").agg(F.collect_set("item").alias("items")).withColumn("longest", longest)
+            .withColumn("hash", F.xxhash64(F.col("gram")[F.col("longest")])))
 
 
-def _hits(docs: DataFrame, windows: DataFrame, k: int) -> DataFrame:
-    """Places where a window of ``k`` words occurs: document key, first word ``at``, ``past`` the last, ``items``."""
-    starts = F.sequence(F.lit(1), F.size("w") - k + 1)
-    hashed = docs.where(F.size("w") >= k).select("id", "text_hash", "w", F.posexplode(
-        F.transform(starts, lambda i: F.xxhash64(F.slice("w", i, k)))).alias("at", "hash"))
-    return (hashed.join(F.broadcast(windows.where(F.col("k") == k)), "hash")
-            .where(F.slice("w", F.col("at") + 1, k) == F.col("gram"))
-            .select("id", "text_hash", "at", (F.col("at") + k).alias("past"), "items"))
+def _scan(docs: DataFrame, windows: DataFrame, counting: bool) -> DataFrame:
+    """Occurrences of the windows: words ``at`` up to ``past`` and ``items``; if ``counting``, also a row for
+    each document without ``items``, where ``at`` is its number of words.
+
+    The latter comes from an empty word behind the last one, which the broadcast table holds too.
+    """
+    if counting:
+        windows = windows.unionByName(windows.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("hash")), True)
+    spelled = docs.select("id", "text_hash", "w", F.posexplode(F.array_append("w", F.lit(""))).alias("place", "word"))
+    first = F.col("place") - F.coalesce("longest", F.lit(0))
+    same = F.when(first >= 0, F.slice("w", F.greatest(first, F.lit(0)) + 1, F.size("gram")) == F.col("gram"))
+    return (spelled.join(F.broadcast(windows), F.xxhash64("word") == F.col("hash"))
+            .where(F.col("gram").isNull() | same)
+            .select("id", "text_hash", first.alias("at"), (first + F.size("gram")).alias("past"), "items"))
 
 
 def _covered(spans: Column) -> Column:
@@ -69,28 +76,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, key:
     ``docs`` are not read. Empty tables give empty or clean results.
     """
     windows = benchmark_windows(benchmark, n)
-    lengths = sorted(r[0] for r in windows.groupBy("k").count().collect())  # n values at most
-    blocks = -(-windows.count() // BLOCK)
-    whole = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("t"))
-    split = whole.select("id", "text_hash", words(F.col("t")).alias("w"))
-    parts = [_hits(split, windows if blocks == 1 else windows.where(F.pmod("hash", F.lit(blocks)) == b), k)
-             for k in lengths for b in range(blocks)]
-    counted = whole.select("id", "text_hash", F.when(F.col("t").isNull(), 0).otherwise(
-        F.regexp_count("t", F.lit(ANY_CASE_WORD))).cast("long").alias("n_words"))
-    if parts:
-        found = reduce(DataFrame.unionByName, parts).groupBy("id", "text_hash").agg(
-            F.array_sort(F.collect_set(F.struct("at", "past"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-        found = found.select(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"),
-                             _covered(F.col("spans")).cast("long").alias("n_hit"), "items")
-        counted = counted.join(found, F.col("id").eqNullSafe(F.col("found_id"))
-                               & (F.col("text_hash") == F.col("found_hash")), "left")
-    else:
-        counted = counted.withColumns({"n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<string>")})
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    return counted.select(F.col("id").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-                          F.size(items).cast("long").alias("n_items"), items.alias("items"),
-                          (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+    blocks = max(1, -(-windows.count() // BLOCK))
+    split = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"),
+                        words(F.coalesce(F.col(text), F.lit(""))).alias("w"))
+    found = reduce(DataFrame.unionByName, [
+        _scan(split, windows if blocks == 1 else windows.where(F.pmod("hash", F.lit(blocks)) == b), b == 0)
+        for b in range(blocks)])
+    whole, hit = F.col("items").isNull(), F.col("items").isNotNull()
+    rows = found.groupBy("id", "text_hash").agg(
+        F.max(F.when(whole, F.col("at"))).cast("long").alias("n_words"), F.count_if(whole).cast("int").alias("copies"),
+        F.array_sort(F.collect_set(F.when(hit, F.struct("at", "past")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    n_hit = _covered(F.col("spans")).cast("long")
+    return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(F.col("id").alias(key), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                    "items", (F.size("spans") > 0).alias("contaminated")))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
