@@ -1,6 +1,8 @@
 """Vectorised word and n-gram hashes over Arrow string columns.
 
-A word is a run of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
+Two kinds of word are known: ``VISIBLE``, a run of bytes other than the ASCII
+white space 0x20 and 0x09-0x0D, and ``LETTERS``, a run of ASCII letters, with
+A-Z taken as lower case, and non-ASCII characters.
 Hashes are polynomial sums modulo 2**64 taken from prefix sums, so a whole
 batch is hashed with a few numpy passes and no Python loop over words. They
 depend only on the bytes of a word and are equal on every machine.
@@ -17,8 +19,6 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 21  # text hashed at once; a longer text is still one chunk
 BASE = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -28,7 +28,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+class Alphabet(NamedTuple):
+    """Which bytes belong to a word, and the value that each adds to its hash."""
+
+    inside: np.ndarray
+    value: np.ndarray
+
+
+_BYTE = np.arange(256)
+_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+_LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE)
+VISIBLE = Alphabet(~np.isin(_BYTE, [9, 10, 11, 12, 13, 32]), _VALUE)
+LETTERS = Alphabet((_LOWER >= 128) | (_LOWER >= 97) & (_LOWER <= 122), _VALUE[_LOWER])
 
 
 @lru_cache(maxsize=4)
@@ -48,7 +59,8 @@ class Words(NamedTuple):
     """Words of some consecutive rows: rows ``first`` to ``first + len(bounds) - 2``.
 
     ``bounds[i]:bounds[i + 1]`` are the words of the i-th of them, ``start`` and
-    ``end`` their byte positions in ``data``, ``hashes`` one value per word.
+    ``end`` their byte positions in ``data``, ``hashes`` one value per word, and
+    ``sums`` the running sum over bytes that the hashes come from.
     """
 
     first: int
@@ -57,9 +69,20 @@ class Words(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    sums: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        """For every word, which of the rows it is in, from 0."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of every word, or of all where it has fewer."""
+        last = np.minimum(self.start + size, self.end)
+        return mix((self.sums[last] - self.sums[self.start]) * powers(len(self.data) + 1, BASE)[1][self.start])
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
+def words_of(column: pa.Array, alphabet: Alphabet = VISIBLE) -> Iterator[Words]:
     """Split a string column into hashed words, some rows at a time. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -75,14 +98,14 @@ def words_of(column: pa.Array) -> Iterator[Words]:
     row = 0
     while row < n:
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _words(row, offsets[row:last + 1], data)
+        yield _words(row, offsets[row:last + 1], data, alphabet)
         row = last
 
 
-def _words(first: int, offsets: np.ndarray, data: np.ndarray) -> Words:
+def _words(first: int, offsets: np.ndarray, data: np.ndarray, alphabet: Alphabet) -> Words:
     text = data[offsets[0]:offsets[-1]]
     edges = offsets - offsets[0]
-    inside = ~_SPACE[text]
+    inside = alphabet.inside[text]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     rows = edges[:-1][edges[:-1] < edges[1:]]  # a row's first byte also starts a word
@@ -94,9 +117,9 @@ def _words(first: int, offsets: np.ndarray, data: np.ndarray) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     up, down = powers(len(text) + 1, BASE)
     total = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[text] * up[:len(text)], out=total[1:])
+    np.cumsum(alphabet.value[text] * up[:len(text)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
-    return Words(first, np.searchsorted(start, edges), hashes, start, end, text)
+    return Words(first, np.searchsorted(start, edges), hashes, start, end, text, total)
 
 
 def ngrams(hashes: np.ndarray, n: int, base: int = 0xD1342543DE82EF95) -> np.ndarray:
