@@ -63,3 +63,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and return the written table.
+
+    Like ``cut_lineage``, but compressed and read by column: the better choice
+    for tables that grow with the input. The folder stays until the checkpoint
+    root is cleaned, since the result is read from it later.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
