@@ -59,8 +59,9 @@ class Words(NamedTuple):
     """Words of some consecutive rows: rows ``first`` to ``first + len(bounds) - 2``.
 
     ``bounds[i]:bounds[i + 1]`` are the words of the i-th of them, ``start`` and
-    ``end`` their byte positions in ``data``, ``hashes`` one value per word, and
-    ``sums`` the running sum over bytes that the hashes come from.
+    ``end`` their byte positions in ``data``, ``hashes`` one value per word, 
+    ``sums`` the running sum over bytes that the hashes come from, and
+    ``origin`` the byte where each row begins.
     """
 
     first: int
@@ -70,6 +71,7 @@ class Words(NamedTuple):
     end: np.ndarray
     data: np.ndarray
     sums: np.ndarray
+    origin: np.ndarray
 
     @property
     def rows(self) -> np.ndarray:
@@ -119,7 +121,7 @@ def _words(first: int, offsets: np.ndarray, data: np.ndarray, alphabet: Alphabet
     total = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(alphabet.value[text] * up[:len(text)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
-    return Words(first, np.searchsorted(start, edges), hashes, start, end, text, total)
+    return Words(first, np.searchsorted(start, edges), hashes, start, end, text, total, edges[:-1])
 
 
 def ngrams(hashes: np.ndarray, n: int, base: int = 0xD1342543DE82EF95) -> np.ndarray:
