@@ -13,7 +13,7 @@ one matrix.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -190,6 +190,10 @@ def _inputs(evidence: list[tuple[float, float]]) -> np.ndarray:
     return np.stack([np.ones_like(total), np.log1p(total), most], 1)
 
 
+def _scores(evidence: Iterable[tuple], tagger: Tagger) -> np.ndarray:
+    return 1 / (1 + np.exp(-_inputs([e[:2] for e in evidence]) @ tagger.scale))
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Tagger:
     """Learn from at most ``sample`` documents of each class, chosen by a hash of their text.
 
@@ -228,7 +232,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_evidence(batch.column(1), tagger))
-            p = 1 / (1 + np.exp(-_inputs([e[:2] for e in found]) @ tagger.scale))
+            p = _scores(found, tagger)
             spans = pa.array([[{"start": a, "end": b} for a, b in e[2]] for e in found],
                              pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), spans], names=[key, "score", "toxic_spans"])
@@ -237,6 +241,17 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: s
         score, f"`{key}` {kind}, score double, toxic_spans array<struct<start: bigint, end: bigint>>")
 
 
+def drop_toxic(docs: DataFrame, tagger: Tagger, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(_evidence(batch.column(at), tagger), tagger) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(key: Column) -> Column:
     """Whether a document is kept from training, by a checksum of its id."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
