@@ -161,8 +161,13 @@ def redact_secrets(docs: DataFrame, text: str = "text", put: str = "[secret]") -
 def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their places, and all spans."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    write = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def write(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     forms = F.filter("secrets", lambda x: x["kind"] != "random")
-    return found.select("doc_id", *[F.size(F.filter("secrets", lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}")
-                                    for kind in FORMS],
-                        F.sha2(write(forms), 256).alias("base_sha256"), write(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, FORMS), F.sha2(write(forms), 256).alias("base_sha256"),
+                        write(F.col("secrets")).alias("spans"))

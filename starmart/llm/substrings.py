@@ -134,7 +134,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", t
 
     branches = store(_branches(owned, window), "repeat-branches")
     shared = branches.groupBy("prefix").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a != b")
-    places = (branches.join(shared.select("prefix"), "prefix", "left_semi").groupBy("id", "text_hash")
+    shared = store(shared.select("prefix"), "repeat-prefixes")  # so that Spark can split the join at frequent ones
+    places = (branches.join(shared, "prefix", "left_semi").groupBy("id", "text_hash")
               .agg(F.collect_set("at").alias("places")).join(copies, ["id", "text_hash"], "left_anti"))
     nodes = _nodes(owned.join(places, ["id", "text_hash"]), window)
     first = F.min("id").over(Window.partitionBy("high", "low"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.wordhash import LETTERS, Words, mix, words_of
 
-SAMPLE = 3000  # labelled documents of each class to learn from, at most
+SAMPLE = 2000  # labelled documents of each class to learn from, at most
 THRESHOLD = 0.3
 BEGINNINGS = (4, 5, 6, 8)  # bytes of a word that can be a feature
 MIN_SHARE = 0.9  # of a feature's places that lie in toxic documents
@@ -69,13 +69,19 @@ def _select_features(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) ->
     that chance would put not one of them all in toxic documents. ``weight`` is
     the number of labelled documents that each text stands for.
     """
+    kinds = [_telling(texts, toxic, weight, kind) for kind in range(1 + len(BEGINNINGS))]  # one by one, to save memory
+    return np.unique(np.concatenate(kinds))
+
+
+def _telling(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, kind: int) -> np.ndarray:
+    """Telling features of one kind."""
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for words in words_of(texts, LETTERS):
         row = words.rows + words.first
-        before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]]) * np.uint64(3) + toxic[row].astype(np.uint64)
-        for hashes in _token_features(words):
-            _, at = np.unique(hashes ^ mix(before), return_index=True)
-            found.append((hashes[at], before[at], row[at]))
+        before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[:len(row)] * np.uint64(3) + toxic[row].astype(np.uint64)
+        hashes = _token_features(words)[kind]
+        _, at = np.unique(hashes ^ mix(before), return_index=True)
+        found.append((hashes[at], before[at], row[at].astype(np.int32)))
     if not found:
         return np.zeros(0, np.uint64)
     hashes, before, row = (np.concatenate(x) for x in zip(*found))
