@@ -44,7 +44,7 @@ def calendar_columns(d: Column | str) -> dict[str, Column]:
 
 
 # A rate-file date: YYYY-MM-DD, optionally followed by a space and a time.
-_RATE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?$"
+_RATE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
 
 
 def parse_rate_date(c: Column | str) -> Column:

@@ -27,13 +27,16 @@ def round6(c: Column | str) -> Column:
 
 
 def times_rate(amount: Column | str, rate: Column | str) -> Column:
-    """decimal(21,6) amount x rate, rounded once, half-up, to 6 places.
+    """decimal(21,6) amount x decimal(18,6) rate, rounded once, half-up, to 6 places.
 
-    The rate is narrowed to decimal(12,6) first so the product is exact
-    (decimal(34,12)) before the one rounding; multiplying by decimal(18,6)
-    directly would round to 10 places first. Rates must stay below one million.
+    The product itself has too many digits for a decimal, so the whole part of
+    the rate, which needs no rounding, is multiplied apart from its fraction.
+    A result too large for decimal(21,6) is null.
     """
-    return (_c(amount).cast("decimal(21,6)") * _c(rate).cast("decimal(12,6)")).cast("decimal(21,6)")
+    amount, rate = _c(amount).cast("decimal(21,6)"), _c(rate).cast("decimal(18,6)")
+    fraction = (rate % F.lit(1)).cast("decimal(6,6)")
+    whole = amount * (rate - fraction).cast("decimal(12,0)")
+    return (whole + (amount * fraction).cast("decimal(22,6)")).try_cast("decimal(21,6)")
 
 
 def exact_product_rate(x: Column, rate: Column) -> Column:

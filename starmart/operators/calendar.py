@@ -13,12 +13,13 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
     """Rate-file text rows -> (line_no, date, rate); the date is null when unparseable.
 
     The rate is read with '.' as decimal mark and rounded to 6 places; any other
-    text ('n/d', decimal commas, blanks) is a null rate. A rate of 0 stays 0.
+    text ('n/d', decimal commas, blanks), or a number too large to store, is a
+    null rate. A rate of 0 stays 0.
     """
     return lines.select(
         "line_no",
         parse_rate_date("fecha").alias("date"),
-        parse_decimal("tipocambio_usd_crc", 30, 12).cast(S.RATE).alias("rate"),
+        parse_decimal("tipocambio_usd_crc", 30, 12).try_cast(S.RATE).alias("rate"),
     )
 
 

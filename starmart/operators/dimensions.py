@@ -244,7 +244,7 @@ def dimension_counts(before: dict[str, DataFrame], after: dict[str, DataFrame])
     for name in sorted(after):
         members = after[name].agg(F.count("*").alias("members"))
         prior = before[name].agg(F.count("*").alias("_prior"))
-        parts.append(_one_row(members).join(_one_row(prior), "_one").select(
+        parts.append(members.crossJoin(prior).select(  # one row each
             F.lit(name).alias("dimension"), F.col("members").cast("long"),
             (F.col("members") - F.col("_prior")).cast("long").alias("added")))
     out = parts[0]

@@ -9,10 +9,10 @@ WITH parsed AS (
   FROM fx_rates
 ), typed AS (
   SELECT line_no,
-         CASE WHEN regexp_matches(f, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$')
+         CASE WHEN regexp_matches(f, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]+)?)?)?$')
               THEN try_cast(substr(f, 1, 10) AS DATE) END AS d,
          CASE WHEN regexp_matches(r, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
-              THEN CAST(CAST(r AS DECIMAL(30,12)) AS DECIMAL(18,6)) END AS rate
+              THEN TRY_CAST(TRY_CAST(r AS DECIMAL(30,12)) AS DECIMAL(18,6)) END AS rate
   FROM parsed
 ), firsts AS (
   SELECT d, arg_min(rate, line_no) AS rate FROM typed WHERE d IS NOT NULL GROUP BY d

@@ -171,8 +171,8 @@ def late_documents(spark: SparkSession, folder: str, days: int = 7) -> DataFrame
     e = _erp(spark, folder)
     docs = (e.invoices.select(F.lit("invoice").alias("doc_type"), "doc_date", "create_ts")
             .unionByName(e.credit_notes.select(F.lit("credit").alias("doc_type"), "doc_date", "create_ts")))
-    # create_ts is read in the session time zone, which the package pins to UTC.
-    delay = F.datediff(F.to_date("create_ts"), F.col("doc_date"))
+    entered = F.to_date(F.to_utc_timestamp("create_ts", F.current_timezone()))  # the date in UTC, whatever the session's zone
+    delay = F.datediff(entered, F.col("doc_date"))
     late = delay > days
     return docs.groupBy("doc_type", F.year("doc_date").alias("year"), F.month("doc_date").alias("month")).agg(
         F.count("*").alias("documents"), F.count_if(late).alias("late"),

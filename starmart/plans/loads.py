@@ -136,11 +136,16 @@ def warehouse_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_crc(spark: SparkSession, folder: str) -> DataFrame:
-    """The reporting view after a full build: facts with a calendar day, valued in CRC."""
+    """The reporting view after a full build: facts with a calendar day, valued in CRC.
+
+    The session can then also query it by the name ``FACT_SALES_CRC``.
+    """
     t = model.fresh_build(spark, folder).tables
     view = currency.fact_sales_crc(_fact_view(t.fact), t.calendar)
-    return view.select("source_system", "source_doc_id", "date_key", "quantity", "total_usd", "total_crc",
+    view = view.select("source_system", "source_doc_id", "date_key", "quantity", "total_usd", "total_crc",
                        "total_crc_final")
+    view.createOrReplaceTempView("FACT_SALES_CRC")
+    return view
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:

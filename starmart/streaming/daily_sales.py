@@ -68,8 +68,9 @@ def _process(root: str, buckets: int):
         write_partitions(delta.unionByName(marker), deltas, ["batch_id"])
         all_deltas = read_or_empty(spark, deltas, DELTA + ", batch_id long").where(
             F.col("lines").isNotNull() & (F.col("batch_id") <= batch_id))
-        touched = delta.select("doc_date", "currency")
-        totals = _total(all_deltas.join(touched, ["doc_date", "currency"], "left_semi"))
+        touched = delta.select(F.col("doc_date").alias("day"), F.col("currency").alias("code"))
+        same = F.col("doc_date").eqNullSafe(F.col("day")) & F.col("currency").eqNullSafe(F.col("code"))  # null is a currency here
+        totals = _total(all_deltas.join(touched, same, "left_semi"))
         write_partitions(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), updates, ["batch_id"])
 
     return run
