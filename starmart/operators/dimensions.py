@@ -214,7 +214,7 @@ def customer_members(partners: DataFrame, zones: DataFrame, country_dim: DataFra
     if country_column:
         # The customer's own country is used when any customer has one (decided once per table).
         any_country = firsts.agg(F.max(F.col("country").isNotNull().cast("int")).alias("_any"))
-        with_zone = _one_row(with_zone).join(F.broadcast(_one_row(any_country)), "_one").drop("_one")
+        with_zone = with_zone.crossJoin(F.broadcast(any_country))  # one row
         code = F.when(F.col("_any") == 1, code).otherwise(F.col("_zone_country"))
     countries = F.broadcast(country_dim.select(F.col("iso2").alias("_iso"), "idCountry"))
     out = with_zone.withColumn("_code", code).join(countries, F.col("_code") == F.col("_iso"), "left")
