@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,34 +41,46 @@ def times_rate(amount: Column | str, rate: Column | str) -> Column:
     return (whole + (amount * fraction).cast("decimal(22,6)")).try_cast("decimal(21,6)")
 
 
-def exact_product_rate(x: Column, rate: Column) -> Column:
-    """round_half_up(x * rate, 6) computed exactly, as decimal(21,6).
+EXACT = "decimal(37,21)"  # two of these add up without rounding
+
+
+def _parts(x: Column, digits: int, places: int) -> tuple[Column, Column]:
+    """Whole part and fraction of ``x``, which has ``digits`` and ``places`` of them; both keep its sign."""
+    fraction = (x % F.lit(1)).cast(f"decimal({places},{places})")
+    return (x - fraction).cast(f"decimal({digits},0)"), fraction
+
+
+def _exact_sum(*terms: Column) -> Column:
+    total, *rest = [x.try_cast(EXACT) for x in terms]
+    for x in rest:
+        total = (total + x).try_cast(EXACT)
+    return total
 
-    ``x`` is an exact decimal of scale <= 18 (such as quantity x price of two
-    decimal(18,9) values) and ``rate`` a decimal of scale 6. Spark would round
-    x*rate to an intermediate scale before the final rounding; instead the
-    magnitude is split into a 6-place part and a remainder, each multiplied
-    exactly, and the remainder's contribution rounded once.
+
+def exact_product(quantity: Column | str, price: Column | str) -> Column:
+    """quantity (15 digits, 9 places) x price (15 digits, 12 places), exact; null where it reaches 10^16.
+
+    A single product would have too many digits, and Spark would round it, so
+    whole parts and fractions are multiplied apart.
     """
-    sign = F.signum(x) * F.signum(rate)
-    ax = F.abs(x).cast("decimal(38,18)")
-    ar = F.abs(rate).cast("decimal(12,6)")
-    hi = F.floor(ax, 6).cast("decimal(25,6)")           # |x| truncated to 6 places
-    lo = (ax - hi).cast("decimal(18,18)")                # < 1e-6, exact
-    c = (hi * ar)                                        # decimal(38,12), exact
-    c_hi = F.floor(c, 6).cast("decimal(32,6)")
-    c_lo = (c - c_hi).cast("decimal(12,12)")            # < 1e-6, exact
-    d = lo * ar                                          # decimal(31,24), exact, < 1
-    tail = (c_lo + d).cast("decimal(8,6)")               # the single half-up rounding
-    magnitude = c_hi + tail
-    return F.when(sign < 0, -magnitude).otherwise(magnitude).cast("decimal(21,6)")
+    q, qf = _parts(_c(quantity).try_cast("decimal(24,9)"), 15, 9)
+    p, pf = _parts(_c(price).try_cast("decimal(27,12)"), 15, 12)
+    return _exact_sum(q * p, q * pf, qf * p, qf * pf)
+
+
+def exact_product_rate(x: Column, rate: Column) -> Column:
+    """An exact product times a rate of 6 places, rounded once, half-up, to 6 places; null where it reaches 10^16."""
+    a, af = _parts(x, 16, 21)
+    r, rf = _parts(rate.cast("decimal(18,6)"), 12, 6)
+    most = _exact_sum(a * r, a * rf, af * r)
+    rest = (most % F.lit(Decimal("0.000001"))).cast("decimal(21,21)")
+    return (most - rest).cast("decimal(22,6)") + (rest + af * rf).cast("decimal(8,6)")
 
 
 def split_by_currency(amount: Column | str, code: Column | str) -> tuple[Column, Column]:
     """(total_usd, total_crc): the amount goes to the column of its currency, else neither."""
     amount, code = _c(amount), _c(code)
-    return (F.when(code == "USD", amount).cast("decimal(21,6)"),
-            F.when(code == "CRC", amount).cast("decimal(21,6)"))
+    return F.when(code == "USD", amount), F.when(code == "CRC", amount)
 
 
 def unit_price(amount: Column | str, quantity: Column | str) -> Column:

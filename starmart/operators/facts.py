@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions import (
-    currency_code, date_key, exact_product_rate, month_start, normalize_key, parse_decimal,
+    currency_code, date_key, exact_product, exact_product_rate, month_start, normalize_key, parse_decimal,
     parse_whole, split_by_currency,
 )
 
@@ -19,7 +21,8 @@ def erp_fact_rows(net: DataFrame) -> DataFrame:
     """Net ERP rows -> fact rows keyed by business codes.
 
     The amount goes to total_usd or total_crc by its currency (COL is CRC); any
-    other currency fills neither and leaves the currency null.
+    other currency fills neither and leaves the currency null. Measures keep their
+    full width, so that checks see what would not fit.
     """
     cur = currency_code("doc_cur")
     known = F.when(cur.isin("USD", "CRC"), cur)
@@ -30,10 +33,10 @@ def erp_fact_rows(net: DataFrame) -> DataFrame:
         normalize_key("item_code").alias("item_code"),
         normalize_key(F.col("slp_code").cast("string")).alias("salesperson_code"),
         known.alias("currency"),
-        F.col("quantity").cast(S.MONEY).alias("quantity"),
-        usd.alias("total_usd"), crc.alias("total_crc"),
+        "quantity", usd.alias("total_usd"), crc.alias("total_crc"),
         F.lit(S.SOURCE_ERP).alias("source_system"),
         F.col("doc_num").cast("string").alias("source_doc_id"),
+        *([normalize_key("whs_code").alias("warehouse_code")] if "whs_code" in net.columns else []),
     )
 
 
@@ -45,11 +48,11 @@ def _lookup(fact: DataFrame, dim: DataFrame, code_col: str, dim_key: str, id_col
 
 
 def lookup_ids(fact: DataFrame, customer: DataFrame, product: DataFrame, salesperson: DataFrame,
-               currency: DataFrame) -> DataFrame:
+               currency: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Attach dimension ids to fact rows keyed by codes. No row is dropped.
 
     An unmatched product falls back to the smallest product id (1 when there is
-    no product); the warehouse is always 0. Customer and product dimensions grow
+    no product), an unmatched warehouse to 0, as do rows of a source that names none. Customer and product dimensions grow
     with the data, so their joins are left to the planner (AQE broadcasts them
     when small and splits skewed keys such as a walk-in customer); salespeople
     and currencies are fixed small masters and are broadcast.
@@ -58,22 +61,47 @@ def lookup_ids(fact: DataFrame, customer: DataFrame, product: DataFrame, salespe
     out = _lookup(out, product, "item_code", "itemCode", "idProduct")
     out = _lookup(out, salesperson, "salesperson_code", "spCode", "idSalesperson", broadcast=True)
     out = _lookup(out, currency, "currency", "code", "idCurrency", broadcast=True)
+    out = lookup_warehouse(out, warehouse)
     fallback = product.agg(F.coalesce(F.min("idProduct"), F.lit(1)).alias("_fallback"))
     out = (out.withColumn("_one", F.lit(1))
            .join(F.broadcast(fallback.withColumn("_one", F.lit(1))), "_one").drop("_one"))
     return (out.withColumn("idProduct", F.coalesce("idProduct", "_fallback")).drop("_fallback")
-            .withColumn("idWarehouse", F.lit(0))
             .withColumn("idDate", F.col("date_key")))
 
 
-def to_fact_table(rows: DataFrame, load_ts=None) -> DataFrame:
-    """Fact rows with ids -> the stored fact layout (id assigned at write time)."""
+def lookup_warehouse(rows: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Add ``idWarehouse``: that of ``warehouse_code``, or 0 without a code, a match or the column."""
+    if "warehouse_code" not in rows.columns:
+        return rows.withColumn("idWarehouse", F.lit(0))
+    found = _lookup(rows, warehouse, "warehouse_code", "whsCode", "idWarehouse")
+    return found.withColumn("idWarehouse", F.coalesce("idWarehouse", F.lit(0)))
+
+
+def unknown_products(rows: DataFrame, product: DataFrame, items: DataFrame) -> DataFrame:
+    """Fact rows whose item the product dimension lacks, with the ``reason``.
+
+    'no_item': no item code; 'unknown_item': the item master lacks it too;
+    'left_out': in the item master, but without a product of its own.
+    """
+    known = product.select(normalize_key("itemCode").alias("item_code")).distinct()
+    master = items.select(normalize_key("item_code").alias("item_code"), F.lit(True).alias("_listed")).distinct()
+    return rows.join(known, "item_code", "left_anti").join(master, "item_code", "left").withColumn(
+        "reason", F.when(F.col("item_code").isNull(), F.lit("no_item"))
+        .when(F.col("_listed").isNull(), F.lit("unknown_item")).otherwise(F.lit("left_out"))).drop("_listed")
+
+
+def narrow(rows: DataFrame) -> DataFrame:
+    """Rows with the stored type in every column that the fact table has too."""
+    return rows.select(*[F.col(c).try_cast(S.FACT_SALES[c].dataType).alias(c) if c in S.FACT_SALES.names else F.col(c)
+                         for c in rows.columns])
+
+
+def fact_candidates(rows: DataFrame, load_ts=None) -> DataFrame:
+    """Fact rows with ids -> the columns of the fact table but ``id``, not yet narrowed to their stored types."""
     ts = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
     return rows.select(
-        F.col("idDate").cast("int"), F.col("idCustomer").cast("int"), F.col("idProduct").cast("int"),
-        F.col("idSalesperson").cast("int"), F.col("idWarehouse").cast("int"),
-        F.col("idCurrency").cast("int"), F.col("quantity").cast(S.MONEY),
-        F.col("total_usd").cast(S.MONEY), F.col("total_crc").cast(S.MONEY),
+        "idDate", "idCustomer", "idProduct", "idSalesperson", "idWarehouse", "idCurrency",
+        *[F.col(c).cast("decimal(38,6)").alias(c) for c in ("quantity", "total_usd", "total_crc")],
         F.col("source_doc_id").cast("string"), ts.alias("load_ts"),
         F.col("source_system").cast("string"),
     )
@@ -112,8 +140,8 @@ def month_sales(parsed: DataFrame) -> DataFrame:
     months = accepted_months(parsed)
     sales = months.select("year", "month", "date", F.posexplode("ventas").alias("pos", "sale"))
     item = normalize_key("sale.item")
-    qty = parse_decimal("sale.cantidad", 18, 9)
-    price = parse_decimal("sale.precio", 18, 9)
+    qty = parse_decimal("sale.cantidad", 38, 9)
+    price = parse_decimal("sale.precio", 38, 12)
     reject = (F.when(item.isNull(), F.lit("missing_item"))
               .when(qty.isNull(), F.lit("bad_quantity"))
               .when(price.isNull(), F.lit("bad_price")))
@@ -137,20 +165,27 @@ def json_fact_rows(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 
     total_usd = quantity x price and total_crc = quantity x price x the rate of
     the month's first day, both exact before one half-up rounding to 6 places;
-    total_crc is null when that day's rate is null, 0 or absent.
+    total_crc is null when that day's rate is null, 0 or absent. Values too large
+    to store are estimates, which the range check finds.
     """
+    def large(*factors) -> Column:
+        product = reduce(Column.__mul__, [x.cast("double") for x in factors])
+        return F.greatest(F.least(product, F.lit(1e30)), F.lit(-1e30)).cast("decimal(38,6)")
+
     good = sales.where(F.col("reject").isNull())
     # One calendar row per day: a bounded broadcast.
     rates = F.broadcast(calendar.select(F.col("date"), F.col("tc_usd_crc").alias("rate")))
     joined = good.join(rates, "date", "left")
-    usd_exact = F.col("qty") * F.col("price")                       # decimal(37,18), exact
+    qty, price = F.col("qty"), F.col("price")
+    usd_exact = exact_product(qty, price)
     rate = F.when(F.col("rate") != 0, F.col("rate"))
     return joined.select(
         date_key("date").alias("date_key"),
         "item_code",
-        F.col("qty").cast(S.MONEY).alias("quantity"),
-        usd_exact.cast(S.MONEY).alias("total_usd"),
-        F.when(rate.isNotNull(), exact_product_rate(usd_exact, rate)).alias("total_crc"),
+        qty.cast("decimal(38,6)").alias("quantity"),
+        F.coalesce(usd_exact.cast("decimal(38,6)"), large(qty, price)).alias("total_usd"),
+        F.when(rate.isNotNull(), F.coalesce(exact_product_rate(usd_exact, rate).cast("decimal(38,6)"),
+                                            large(qty, price, rate))).alias("total_crc"),
         F.format_string("%04d-%02d-%s", F.col("year"), F.col("month"), F.col("item_code")).alias("source_doc_id"),
     )
 

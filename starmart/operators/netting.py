@@ -108,8 +108,8 @@ def net_lines(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*NET_KEYS).agg(
         F.min("doc_date").alias("doc_date"),
         first_num.alias("doc_num"),
-        F.sum("quantity").cast("decimal(21,6)").alias("quantity"),
-        F.sum("amount").cast("decimal(21,6)").alias("amount"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("amount").alias("amount"),
     )
 
 
@@ -124,7 +124,17 @@ def net_sales(invoices: DataFrame, invoice_lines: DataFrame, credit_notes: DataF
     """Net rows: one per netting key, zero groups removed."""
     rows = document_rows(invoices, invoice_lines, credit_notes, credit_lines, shared_entries)
     return drop_zero_net(net_lines(rows)).select(
-        *NET_KEYS, "doc_date", "doc_num", "quantity", "amount")
+        *NET_KEYS, "doc_date", "doc_num", *[F.col(c).cast("decimal(21,6)").alias(c) for c in ("quantity", "amount")])
+
+
+def with_warehouse(net: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Net rows with ``whs_code``, the warehouse of the invoice that each is booked to.
+
+    Unlinked credits have none. The rows are clustered by ``entry`` already, so
+    only the invoice headers are shuffled.
+    """
+    codes = invoices.select(F.col("doc_entry").alias("entry"), "whs_code")
+    return net.join(codes, "entry", "left").withColumn("whs_code", F.when(~F.col("unlinked_credit"), F.col("whs_code")))
 
 
 def netting_counts(rows: DataFrame, net: DataFrame) -> DataFrame:

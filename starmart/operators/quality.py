@@ -3,6 +3,8 @@ pass per table evaluates every rule of that table."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,14 @@ def int_range_violations(df: DataFrame, columns: list[str] = ID_COLUMNS) -> Data
 def decimal_overflow(c: Column) -> Column:
     """True when a non-null value, rounded half-up to 6 places, reaches 10^15 in magnitude."""
     rounded = c.cast("decimal(38,6)")
-    return c.isNotNull() & (F.abs(rounded) >= F.lit(DECIMAL_LIMIT).cast("decimal(38,6)"))
+    return F.coalesce(F.abs(rounded) >= F.lit(DECIMAL_LIMIT).cast("decimal(38,6)"), F.lit(False))
+
+
+def storable(columns: list[str]) -> Column:
+    """True when the ids and measures among ``columns`` fit their stored types."""
+    fits = [~decimal_overflow(F.col(c)) for c in MEASURES if c in columns]
+    fits += [F.coalesce(F.abs(F.col(c).cast("decimal(38,0)")) <= S.INT32_MAX, F.lit(True)) for c in ID_COLUMNS if c in columns]
+    return reduce(Column.__and__, fits)
 
 
 def decimal_range_violations(df: DataFrame, columns: list[str] = MEASURES) -> DataFrame:

@@ -17,8 +17,8 @@ from starmart.sources import read_erp, read_rate_lines
 def _candidate_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, model.Build]:
     """ERP and JSON fact rows with ids, as a full build would write them (before checks)."""
     build = model.fresh_build(spark, folder)
-    erp = build.stages["erp"].extras["new_rows"]
-    js = build.stages["json"].extras["new_rows"]
+    erp = build.stages["erp"].extras["candidates"]
+    js = build.stages["json"].extras["candidates"]
     return erp, js, build
 
 
@@ -50,19 +50,8 @@ def check_int_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_decimal_range(spark: SparkSession, folder: str) -> DataFrame:
     """Fact measures that would not fit decimal(21,6), per column, from exact values."""
-    build = model.fresh_build(spark, folder)
-    net = build.stages["erp"].extras["net"]
-    # ERP measures are sums of decimal(21,6) values: check the exact sums.
-    erp_exact = net.select(F.col("quantity").alias("quantity"),
-                           F.when(F.upper(strip_text("doc_cur")).isin("USD"), F.col("amount")).alias("total_usd"),
-                           F.when(F.upper(strip_text("doc_cur")).isin("CRC", "COL"), F.col("amount"))
-                           .alias("total_crc"))
-    sales = build.stages["json"].extras["sales"].where(F.col("reject").isNull())
-    rates = F.broadcast(build.stages["json"].tables.calendar.select("date", F.col("tc_usd_crc").alias("rate")))
-    js = sales.join(rates, "date", "left").select(
-        F.col("qty").alias("quantity"), (F.col("qty") * F.col("price")).alias("total_usd"),
-        (F.col("qty") * F.col("price") * F.col("rate").cast("decimal(12,6)")).alias("total_crc"))
-    return quality.decimal_range_violations(erp_exact.unionByName(js, allowMissingColumns=False))
+    erp, js, _ = _candidate_facts(spark, folder)
+    return quality.decimal_range_violations(erp.unionByName(js))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import currency_code, normalize_key, shift_years
+from starmart.functions import currency_code, normalize_key, shift_years, times_rate
 from starmart.operators import matching
 from starmart.operators.netting import credit_rows
+from starmart.plans.netting import calendar_from_rates
 from starmart.sources import read_erp
 
 
@@ -166,6 +167,45 @@ def gross_returns_net_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("net", (F.col("gross") - F.col("returns")).cast("decimal(32,6)"))
 
 
+def salesperson_returns_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each salesperson's yearly sales, in CRC, that credits returned.
+
+    A linked credit counts for the salesperson and year of its invoice.
+    """
+    e = _erp(spark, folder)
+    header = ["doc_entry", "doc_date", "slp_code", currency_code("doc_cur").alias("currency")]
+    sales = e.invoice_lines.join(e.invoices.select(*header), "doc_entry").select(
+        "doc_date", "slp_code", "currency", "line_total", F.lit(False).alias("credit"))
+    sold = e.invoices.select(F.col("doc_entry").alias("base_entry"), F.struct("doc_date", "slp_code").alias("sale"))
+    back = e.credit_lines.join(e.credit_notes.select(*header), "doc_entry").join(sold, "base_entry", "left")
+    back = back.withColumn("sale", F.coalesce("sale", F.struct("doc_date", "slp_code"))).select(
+        "sale.*", "currency", "line_total", F.lit(True).alias("credit"))
+    calendar = calendar_from_rates(spark, folder).select(F.col("date").alias("doc_date"), F.col("tc_usd_crc").alias("rate"))
+    value = F.when(F.col("currency") == "CRC", F.col("line_total")).when(
+        F.col("currency") == "USD", times_rate("line_total", "rate"))
+    rows = sales.unionByName(back).join(F.broadcast(calendar), "doc_date", "left").withColumn("value", value)  # a row a day
+    total = lambda side: F.coalesce(F.sum(F.when(side, F.col("value"))), F.lit(0)).cast("decimal(31,6)")
+    sums = rows.groupBy(F.year("doc_date").alias("year"), "slp_code").agg(
+        total(~F.col("credit")).alias("sold"), total(F.col("credit")).alias("returned"),
+        F.count_if(F.col("value").isNull()).alias("unvalued"))
+    share = F.when(F.col("sold") > 0, F.col("returned").cast("double") / F.col("sold").cast("double"))
+    return sums.select("year", "slp_code", "sold", "returned", share.alias("returns_rate"), "unvalued")
+
+
+def credit_match_by_customer_item(spark: SparkSession, folder: str) -> DataFrame:
+    """How the matcher treated the credits of each customer and item, spellings merged."""
+    e = _erp(spark, folder)
+    outcomes = credit_match_outcomes(spark, folder).withColumnsRenamed({"credit_entry": "doc_entry", "credit_line": "line_num"})
+    lines = e.credit_lines.join(e.credit_notes.select("doc_entry", "card_code"), "doc_entry").dropDuplicates(["doc_entry", "line_num"])
+    count = lambda kind: F.count_if(F.col("outcome") == kind).alias(kind)
+    failed = F.when(F.col("outcome").isin("too_little_left", "no_candidate"), F.col("quantity"))
+    return outcomes.join(lines, ["doc_entry", "line_num"]).groupBy(
+        normalize_key("card_code").alias("customer"), normalize_key("item_code").alias("item")).agg(
+        F.count("*").alias("credits"),
+        *map(count, ("skipped", "matched_prior", "matched_later", "too_little_left", "no_candidate")),
+        F.coalesce(F.sum(failed), F.lit(0)).cast("decimal(31,6)").alias("failed_quantity"))
+
+
 def late_documents(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Documents entered more than ``days`` after their document date, per type and month."""
     e = _erp(spark, folder)

@@ -15,6 +15,7 @@ from starmart.operators import calendar as cal
 from starmart.operators import currency, dimensions as dims, facts
 from starmart.plans import model
 from starmart.sources import read_erp, read_month_table, read_rate_lines
+from starmart.sources.erp import read_table
 
 
 # --------------------------------------------------------------- calendar
@@ -53,6 +54,12 @@ def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _dimensions(spark, folder).tables.customer
 
 
+def warehouse_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse dimension after a reset and one load; the unknown warehouse keeps id 0."""
+    masters = dims.warehouse_members(read_table(spark, folder, "warehouses"))
+    return dims.insert_new(model.reset(spark).warehouse, masters, dims.WAREHOUSE)[0]
+
+
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Members and rows added per dimension for one load after a reset."""
     return _dimensions(spark, folder).extras["counts"]
@@ -76,6 +83,14 @@ def erp_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _erp_stage(spark, folder).extras["coded"].select(*facts.ERP_FACT_COLUMNS)
 
 
+def unknown_product_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP fact rows that a load rejecting unknown products leaves out, each with the reason."""
+    erp = read_erp(spark, folder)
+    t = model.load_dimensions(model.reset(spark), erp).tables
+    found = model.load_erp_facts(t, erp, unknown_product="reject").extras["unknown_products"]
+    return found.select("source_doc_id", "date_key", "item_code", "quantity", "total_usd", "total_crc", "reason")
+
+
 def erp_sales_fact_from_extract(spark: SparkSession, folder: str, erp) -> DataFrame:
     """Fact rows of a given extract; credits are matched to invoice lines when it has no links."""
     return _erp_stage(spark, folder, erp).extras["coded"].select(*facts.ERP_FACT_COLUMNS)

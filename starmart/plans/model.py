@@ -17,7 +17,7 @@ from starmart import schemas as S
 from starmart.functions import normalize_key
 from starmart.operators import calendar as cal
 from starmart.operators import dimensions as dims
-from starmart.operators import facts, matching, netting
+from starmart.operators import facts, matching, netting, quality
 from starmart.operators.currency import backfill_crc
 from starmart.session import cut_lineage
 from starmart.sources import ErpExtract, read_erp, read_month_table, read_rate_lines
@@ -83,7 +83,8 @@ def load_dimensions(t: Tables, erp: ErpExtract, brand_source: str = "name") -> S
                                      dims.SALESPERSON)
     members, dropped = dims.product_members(erp.products, erp.brands, t.product, brand_source)
     product, _ = dims.insert_new(t.product, members, dims.PRODUCT)
-    customer, _ = dims.insert_new(t.customer, dims.customer_members(erp.partners, erp.zones, country),
+    zone_country = dims.detect_country_column(erp.zones).first()[0]  # one row
+    customer, _ = dims.insert_new(t.customer, dims.customer_members(erp.partners, erp.zones, country, zone_country),
                                   dims.CUSTOMER)
     warehouse = t.warehouse
     if erp.warehouses is not None:
@@ -106,14 +107,31 @@ def erp_net(erp: ErpExtract, shared_entries: bool = False) -> StageResult | tupl
     rows = netting.document_rows(erp.invoices, erp.invoice_lines, erp.credit_notes, credit_lines,
                                  shared_entries)
     net = netting.drop_zero_net(netting.net_lines(rows))
+    if "whs_code" in erp.invoices.columns:
+        net = netting.with_warehouse(net, erp.invoices)
     return rows, net, unmatched
 
 
-def load_erp_facts(t: Tables, erp: ErpExtract, shared_entries: bool = False) -> StageResult:
+def _storable(rows: DataFrame) -> DataFrame:
+    return facts.narrow(rows.where(quality.storable(rows.columns)))
+
+
+def load_erp_facts(t: Tables, erp: ErpExtract, shared_entries: bool = False,
+                   unknown_product: str = "fallback") -> StageResult:
+    """Replace the ERP share of the facts.
+
+    ``candidates`` are the new rows before they are narrowed; the fact table gets
+    those that fit. ``unknown_product='reject'`` takes rows whose item is no
+    product out and returns them as ``unknown_products``.
+    """
     rows, net, unmatched = erp_net(erp, shared_entries)
     coded = facts.erp_fact_rows(net)
-    with_ids = facts.lookup_ids(coded, t.customer, t.product, t.salesperson, t.currency)
-    fact_rows = facts.to_fact_table(with_ids)
+    unknown = facts.unknown_products(coded, t.product, erp.products)
+    loaded = coded
+    if unknown_product == "reject":
+        loaded = coded.join(t.product.select(normalize_key("itemCode").alias("item_code")).distinct(), "item_code", "left_semi")
+    candidates = facts.fact_candidates(facts.lookup_ids(loaded, t.customer, t.product, t.salesperson, t.currency, t.warehouse))
+    fact_rows = _storable(candidates)
     kept = t.fact.where(F.col("source_system") != S.SOURCE_ERP)
     metrics = [netting.netting_counts(rows, net), _metric(fact_rows, "erp_rows_written")]
     if unmatched is not None:
@@ -121,7 +139,7 @@ def load_erp_facts(t: Tables, erp: ErpExtract, shared_entries: bool = False) ->
     else:
         metrics.append(rows.sparkSession.createDataFrame([("unmatched_credits", 0)], "metric string, value long"))
     return StageResult(replace(t, fact=kept.unionByName(fact_rows.select(*FACT_COLUMNS))), metrics,
-                       {"coded": coded, "with_ids": with_ids, "net": net, "new_rows": fact_rows})
+                       {"coded": _storable(coded), "candidates": candidates, "unknown_products": _storable(unknown)})
 
 
 # -------------------------------------------------------------- JSON facts
@@ -148,16 +166,15 @@ def load_json_facts(t: Tables, months: DataFrame) -> StageResult:
     added_days = cal.calendar_rows(m["new_dates"].select("date", F.lit(None).cast(S.RATE).alias("rate")))
     calendar = t.calendar.unionByName(added_days)
     rows = facts.json_fact_rows(m["sales"], calendar)
-    with_ids = facts.json_fact_with_ids(rows, product, customer, currency)
-    fact_rows = facts.to_fact_table(with_ids)
+    candidates = facts.fact_candidates(facts.json_fact_with_ids(rows, product, customer, currency))
+    fact_rows = _storable(candidates)
     rejects = facts.json_rejects(m["parsed"], m["sales"])
     kept = t.fact.where(F.col("source_system") != S.SOURCE_JSON)
     new = replace(t, customer=customer, currency=currency, product=product, calendar=calendar,
                   fact=kept.unionByName(fact_rows.select(*FACT_COLUMNS)))
     metrics = [_metric(fact_rows, "json_rows_written"), _metric(rejects, "json_rows_rejected"),
                _metric(added_days, "calendar_added_by_json")]
-    return StageResult(new, metrics, {"rows": rows, "with_ids": with_ids, "rejects": rejects,
-                                      "new_rows": fact_rows, **m})
+    return StageResult(new, metrics, {"rows": _storable(rows), "candidates": candidates, "rejects": rejects, **m})
 
 
 # ---------------------------------------------------------------- backfill

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions import currency_code, normalize_key, times_rate
-from starmart.operators import currency, facts
+from starmart.operators import currency, facts, netting
 from starmart.operators.ordering import running_total
-from starmart.plans import model
+from starmart.plans import loads, model
 from starmart.plans.calendar_sql import RATES_TO_TIME_SQL
 from starmart.plans.netting import NET_SALES_SQL, calendar_from_rates, erp_net_rows
 from starmart.sources import read_erp, read_month_table
@@ -147,6 +147,37 @@ def json_vs_erp_monthly(spark: SparkSession, folder: str) -> DataFrame:
                                     s("total_usd", False).alias("json_usd"), s("total_crc", False).alias("json_crc"))
 
 
+# --------------------------------------------------- warehouses and stock
+def sales_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Net ERP sales per warehouse, month and currency, from invoices that name a warehouse."""
+    e = read_erp(spark, folder, invoices="warehouse_invoices")
+    net = netting.with_warehouse(netting.net_sales(e.invoices, e.invoice_lines, e.credit_notes, e.credit_lines), e.invoices)
+    warehouses = loads.warehouse_dimension(spark, folder)
+    rows = facts.lookup_warehouse(net.withColumn("warehouse_code", normalize_key("whs_code")), warehouses)
+    totals = rows.groupBy(F.year("doc_date").alias("year"), F.month("doc_date").alias("month"), "idWarehouse",
+                          currency_code("doc_cur").alias("currency")).agg(
+        F.count("*").alias("rows"), F.sum("quantity").cast(MONEY_SUM).alias("quantity"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+    return totals.join(warehouses.select("idWarehouse", "whsCode"), "idWarehouse").select(
+        "year", "month", "idWarehouse", "currency", "whsCode", "rows", "quantity", "amount")
+
+
+def stock_cover(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Days that each item's stock lasts at the pace of the last ``days`` days, and who supplies it."""
+    e = read_erp(spark, folder)
+    item = normalize_key("item_code").alias("item_code")
+    as_of = e.invoices.agg(F.max(F.to_date(F.to_utc_timestamp("create_ts", F.current_timezone()))).alias("as_of"))
+    recent = erp_net_rows(spark, folder).crossJoin(F.broadcast(as_of)).where(  # one row
+        F.col("doc_date").between(F.date_sub("as_of", days - 1), F.col("as_of")))
+    sold = recent.groupBy(item).agg(F.sum("quantity").alias("sold"))
+    stock = e.products.groupBy(item).agg(
+        F.sum("on_hand").cast(MONEY_SUM).alias("on_hand"),
+        F.min_by(F.struct(normalize_key("card_code").alias("code")), F.col("item_code").cast("binary"))["code"].alias("supplier"))
+    left = F.when(F.col("sold") > 0, F.greatest(F.col("on_hand"), F.lit(0)).cast("double") * days / F.col("sold").cast("double"))
+    return (stock.where("item_code IS NOT NULL").join(sold, "item_code", "left")
+            .withColumn("sold", F.coalesce("sold", F.lit(0)).cast(MONEY_SUM)).withColumn("days_left", left)
+            .select("item_code", "on_hand", "sold", "days_left", "supplier"))
+
+
 # --------------------------------------------------- net ERP rows and rates
 def _net_with_rates(spark: SparkSession, folder: str) -> DataFrame:
     net = erp_net_rows(spark, folder)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.operators import dimensions as dims
-from starmart.operators import quality
+from starmart.operators import facts, quality
 from starmart.plans import model
 from starmart.session import cut_lineage, scratch_path
 from starmart.sources import ErpExtract, read_erp, read_month_table, read_rate_lines
@@ -164,7 +164,8 @@ def _exists(spark: SparkSession, path: str | None) -> bool:
 def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = None,
                     rate_lines: DataFrame | None = None, months: DataFrame | None = None,
                     reset: bool = False, skip_sql: bool = False, skip_json: bool = False,
-                    skip_fx: bool = False, reject_bad_rows: bool = False) -> RunReport:
+                    skip_fx: bool = False, reject_bad_rows: bool = False,
+                    unknown_product: str = "fallback") -> RunReport:
     """Reset (optionally), then load rates, dimensions and ERP facts, JSON facts and the backfill.
 
     Inputs are lazy frames: ``erp`` (the ERP extract), ``rate_lines`` (rate-file
@@ -172,7 +173,9 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
     with text leaves). A missing rate input skips the rates and the backfill
     with a warning; a missing JSON input fails the run after the earlier stages
     are written. With ``reject_bad_rows`` rows failing a check go to
-    ``fact_rejects`` instead of failing the run.
+    ``fact_rejects`` instead of failing the run; rows of the monthly JSON always
+    do, so that one bad sale never stops a load. With ``unknown_product='reject'``
+    ERP rows of an item that is no product go to ``unknown_products``.
     """
     store = WarehouseStore(spark, root)
     report = RunReport(spark)
@@ -198,9 +201,11 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
                 t.dimension(spec.name).select(spec.id_col), spec.id_col, "left_anti")
             store.append(spec.name, added)
         t = store.tables()
-        stage = model.load_erp_facts(t, erp)
+        stage = model.load_erp_facts(t, erp, unknown_product=unknown_product)
         report.record(stage.metrics)
-        _write_facts(store, S.SOURCE_ERP, stage.extras["new_rows"], False, reject_bad_rows)
+        _write_facts(store, S.SOURCE_ERP, stage.extras["candidates"], False, reject_bad_rows)
+        if unknown_product == "reject":
+            store.overwrite("unknown_products", stage.extras["unknown_products"])
         report.stages.append("erp")
     if not skip_json:
         if months is None:
@@ -214,7 +219,7 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
             added = stage.tables.dimension(name).join(t.dimension(name).select(key), key, "left_anti")
             store.append(name, added)
         cut_lineage(stage.extras["rejects"]).write.mode("overwrite").parquet(store.path("json_quarantine"))
-        _write_facts(store, S.SOURCE_JSON, stage.extras["new_rows"], True, reject_bad_rows)
+        _write_facts(store, S.SOURCE_JSON, stage.extras["candidates"], True, reject_bad_rows=True)
         report.stages.append("json")
     if not skip_fx:
         converted = backfill_store(store)
@@ -235,7 +240,7 @@ def _write_facts(store: WarehouseStore, source: str, rows: DataFrame, json_rows:
         staged = flagged.where(F.size("errors") == 0).drop("errors")
     else:
         validate(staged, json_rows)
-    store.replace_source(source, staged)
+    store.replace_source(source, facts.narrow(staged))
 
 
 def backfill_store(store: WarehouseStore) -> int:

@@ -18,6 +18,9 @@ DOCUMENT_HEADER = T.StructType([
     T.StructField("create_ts", T.TimestampType()),
 ])
 
+# Some sources also name the warehouse that an invoice was served from.
+INVOICE_HEADER = T.StructType([*DOCUMENT_HEADER.fields, T.StructField("whs_code", T.StringType())])
+
 INVOICE_LINE = T.StructType([
     T.StructField("doc_entry", T.LongType()),
     T.StructField("line_num", T.IntegerType()),

@@ -54,13 +54,18 @@ class ErpExtract:
         return all(c in self.credit_lines.columns for c in S.CREDIT_LINK_COLUMNS)
 
 
-def read_erp(spark: SparkSession, folder: str, fmt: str = "parquet") -> ErpExtract:
-    """Read the ERP extract from ``folder``, one table per file, with declared types."""
+def read_erp(spark: SparkSession, folder: str, fmt: str = "parquet", invoices: str = "invoices",
+             warehouses: str | None = None) -> ErpExtract:
+    """Read the ERP extract from ``folder``, one table per file, with declared types.
+
+    ``invoices`` names the table of invoice headers, which may have a warehouse
+    code, and ``warehouses`` the warehouse master, if the source has one.
+    """
     def table(name: str, schema: T.StructType, optional: tuple[str, ...] = ()) -> DataFrame:
         return conform(read_table(spark, folder, name, fmt), schema, optional)
 
     return ErpExtract(
-        invoices=table("invoices", S.DOCUMENT_HEADER),
+        invoices=table(invoices, S.INVOICE_HEADER, ("whs_code",)),
         invoice_lines=table("invoice_lines", S.INVOICE_LINE),
         credit_notes=table("credit_notes", S.DOCUMENT_HEADER),
         credit_lines=table("credit_lines", S.CREDIT_LINE, S.CREDIT_LINK_COLUMNS),
@@ -70,4 +75,5 @@ def read_erp(spark: SparkSession, folder: str, fmt: str = "parquet") -> ErpExtra
         countries=table("countries", S.CODE_NAME),
         brands=table("brands", S.CODE_NAME),
         zones=read_table(spark, folder, "zones", fmt),
+        warehouses=table(warehouses, S.WAREHOUSES) if warehouses else None,
     )
