@@ -18,7 +18,7 @@ from starmart.session import store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the tagger calls toxic. Text and score are read in one pass, so no row is matched by key."""
-    tagger = toxicity.train(toxicity.labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    tagger = toxicity.train(toxicity.for_training(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.drop_toxic(docs, tagger)
 
 

@@ -14,6 +14,7 @@ one matrix.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.wordhash import LETTERS, Words, mix, words_of
+from starmart.session import store
 
 SAMPLE = 2000  # labelled documents of each class to learn from, at most
 THRESHOLD = 0.3
@@ -200,18 +202,27 @@ def _scores(evidence: Iterable[tuple], tagger: Tagger) -> np.ndarray:
     return 1 / (1 + np.exp(-_inputs([e[:2] for e in evidence]) @ tagger.scale))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Tagger:
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+          sample: int = SAMPLE) -> Tagger:
     """Learn from at most ``sample`` documents of each class, chosen by a hash of their text.
 
-    Null labels are passed over. Without toxic examples, the tagger finds nothing.
+    ``labels`` holds keys of ``docs`` with a label each. Where a key has several,
+    one that says toxic counts; null labels are passed over. Without toxic
+    examples, the tagger finds nothing.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic"))
-    chosen = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(sample).toArrow() for k in (0, 1)]
-    texts = pa.concat_tables(chosen)["text"].cast(pa.large_string()).combine_chunks()
-    toxic = np.repeat([0.0, 1.0], [len(t) for t in chosen])
+    body = F.coalesce(F.col(text), F.lit(""))
+    rated = labels.groupBy(F.col(key).alias("id")).agg(F.max(F.col(label).cast("int")).alias("toxic")).where("toxic in (0, 1)")
+    every = docs.select(F.col(key).alias("id"), F.xxhash64(body).alias("text_hash")).distinct()
+    rows = store(every.join(rated, "id"), "toxicity-labels")  # texts are fetched for the chosen few only
+    few = reduce(DataFrame.unionByName, [
+        rows.where(F.col("toxic") == k).orderBy("text_hash", "id").limit(sample) for k in (0, 1)])
+    found = (docs.select(F.col(key).alias("id"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
+             .join(F.broadcast(few), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).toArrow())
+    found = found.sort_by([(c, "ascending") for c in ("toxic", "text_hash", "id")])
+    texts, toxic = found["text"].cast(pa.large_string()).combine_chunks(), found["toxic"].to_numpy().astype(float)
     # The sample has more toxic documents than the corpus: weigh them down to their share there.
     counts = dict(rows.groupBy("toxic").count().collect())
-    weight = np.repeat([counts.get(k, 0) / max(1, len(chosen[k])) for k in (0, 1)], [len(t) for t in chosen])
+    weight = np.array([counts.get(k, 0) / max(1, (toxic == k).sum()) for k in (0, 1)])[toxic.astype(int)]
     features = _select_features(texts, toxic, weight)
     if not len(features):
         return Tagger(features, np.zeros(0), -5.0, np.zeros((2, 2)), np.array([-5.0, 0.0, 0.0]))
@@ -263,16 +274,15 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents outside the held-out part, with their labels."""
-    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(
-        labels.select("doc_id", "toxic", "quality"), "doc_id")
+def for_training(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the held-out part."""
+    return docs.where(~held_out(F.col(key)))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with the held-out ones marked for measuring accuracy."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    tagger = train(labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    tagger = train(for_training(docs), spark.read.parquet(f"{folder}/labels.parquet"))
     return score_toxicity(docs, tagger).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")

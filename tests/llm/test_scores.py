@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.resampling import resample
-from starmart.llm.toxicity import labelled_documents, score_toxicity, toxic_documents, train
+from starmart.llm.toxicity import score_toxicity, toxic_documents, train
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def labelled(spark):
 
 
 def test_toxic_words_are_tagged(spark, labelled, odd_documents):
-    tagger = train(labelled.where("doc_id < 600"))
+    tagger = train(labelled.where("doc_id < 600"), labelled)
     for r in score_toxicity(labelled.where("doc_id >= 600"), tagger).join(labelled, "doc_id").collect():
         assert (r.score >= 0.3) == bool(r.toxic)
         spans = [r.text.encode()[s.start:s.end].decode().lower() for s in r.toxic_spans]
@@ -38,8 +38,17 @@ def test_toxic_words_are_tagged(spark, labelled, odd_documents):
 
 def test_without_examples_nothing_is_toxic(spark, labelled, no_documents):
     for few in (labelled.where("toxic = 0"), labelled.limit(0)):
-        assert score_toxicity(labelled, train(few)).where("score >= 0.3").count() == 0
-    assert score_toxicity(no_documents, train(labelled.limit(0))).count() == 0
+        assert score_toxicity(labelled, train(few, few)).where("score >= 0.3").count() == 0
+    assert score_toxicity(no_documents, train(no_documents, labelled)).count() == 0
+
+
+def test_repeated_rows_and_labels_teach_nothing_new(labelled, odd_documents):
+    known = labelled.where("doc_id < 600")
+    wanted = train(known, labelled)
+    twice = train(known.unionByName(known), labelled.unionByName(labelled).unionByName(
+        labelled.where("doc_id % 5 = 1").selectExpr("doc_id", "text", "cast(null as int) toxic", "quality")))
+    assert (wanted.features == twice.features).all() and (wanted.weights == twice.weights).all()
+    assert len(train(odd_documents, labelled.limit(0)).features) == 0
 
 
 def test_held_out_accuracy(spark):
