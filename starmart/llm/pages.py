@@ -23,91 +23,141 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|</[^>]*(?:>|\Z)""", re.S)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is never article text.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select option textarea iframe object svg canvas math dialog menu title".split())
+SKIPPED = frozenset("head script style noscript template button select option textarea iframe object svg canvas title annotation annotation-xml".split())
+#: Elements that lie beside the article, unless they are wrapped around it.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
 RAW = frozenset("script style textarea title noscript iframe".split())
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msup msub msubsup mover munder munderover mmultiscripts mprescripts none
+mtable mtr mtd mstyle mpadded mphantom mfenced menclose merror maction""".split())
+#: Parts of a formula that would read as one number or name if nothing stood between them.
+SYMBOLS = frozenset("mi mn mo ms mtext".split())
 #: Elements that end where one of their kind, or their parent, begins or ends.
-UNCLOSED = {"p": frozenset({"p"}), "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
+UNCLOSED = {"body": frozenset({"head"}), "p": frozenset({"p"}), "li": frozenset({"li"}), "dt": frozenset({"dt", "dd"}), "dd": frozenset({"dt", "dd"}),
             "tr": frozenset({"tr", "td", "th"}), "td": frozenset({"td", "th"}), "th": frozenset({"td", "th"}), "option": frozenset({"option"})}
 #: Words in a class, id or role that mark a part beside the article.
 BESIDE = frozenset("""ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies
 consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login sidebar aside nav navbar navigation menu
 breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar comment comments disqus respond reply replies discussion
 related recommended recommendations share sharing social widget widgets skip search""".split())
+#: Words before them that turn a label into one of the page's layout, as in "with-sidebar" or "no-comments".
+LAYOUT = frozenset("with without has have no not".split())
 SMOOTH = 1  # neighbours on each side
 
 
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    linked: int  # characters inside links
+    labels: tuple[str, ...]  # of elements around it that seem to lie beside the article
 
 
-def _beside(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in SKIPPED or tag == "header" and "article" not in path:
-        return True
-    return tag not in ("html", "body", "article", "main") and any(
-        word in BESIDE for m in LABEL.finditer(attributes) for word in re.split(r"[^a-z]+", m[1].lower()))
+def _name(element: str) -> str:
+    return element.partition("#")[0]
+
+
+def _label(tag: str, attributes: str, path: list[str]) -> str:
+    """What tells that an element lies beside the article, or an empty string."""
+    if tag in ASIDE or tag == "header" and not any(_name(p) in ("article", "main") for p in path):
+        return tag
+    if tag not in ("html", "body", "article", "main"):
+        for m in LABEL.finditer(attributes):
+            for name in m[1].lower().strip("\"'").split():
+                words = re.split(r"[^a-z]+", name)
+                if not BESIDE.isdisjoint(words) and LAYOUT.isdisjoint(words):
+                    return f"{tag} {m[1]}"
+    return ""
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks in page order, without those of skipped elements."""
     found: list[Block] = []
     path: list[str] = []
+    labels: list[str] = []  # one for each element of the path
     parts: list[str] = []
     hidden = 0  # depth of the outermost element that is skipped, or 0
-    count = 0
+    link = 0  # depth of the open link, or 0
+    count = linked = 0
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            found.append(Block(tuple(path), text))
+            found.append(Block(tuple(path), text, min(linked, len(text)), tuple(x for x in labels if x)))
+        linked = 0
 
     at = 0
     while m := MARKUP.search(html, at):
         if not hidden:
             parts.append(html[at:m.start()])
+            linked += m.start() - at if link else 0
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and tag not in SKIPPED:
-            if tag == "br" and not hidden:
+        if tag == "a":
+            link = 0 if m[1] or "href" not in m[3].lower() else len(path) + 1
+        label = "" if m[1] or tag in VOID else _label(tag, m[3], path)
+        if tag in INLINE:
+            if (tag == "br" or tag in SYMBOLS and not m[1]) and not hidden:
                 parts.append(" ")
-            if m[1] or tag in VOID or not _beside(tag, m[3], path):
+            if not label and not (m[1] and path and _name(path[-1]) == tag):
                 continue
         if not hidden:
             flush()
         if m[1]:
-            names = [p.partition("#")[0] for p in path]
+            names = [_name(p) for p in path]
             if tag in names:
                 del path[len(names) - 1 - names[::-1].index(tag):]
         elif tag not in VOID:
-            while path and path[-1].partition("#")[0] in UNCLOSED.get(tag, ()):
+            while path and _name(path[-1]) in UNCLOSED.get(tag, ()):
                 path.pop()
-            if path and path[-1].partition("#")[0] == "p" and tag not in INLINE:
+            if path and _name(path[-1]) == "p" and tag not in INLINE:
                 path.pop()  # a block ends an open paragraph
+            del labels[len(path):]
             count += 1
             path.append(f"{tag}#{count}")
-            if not hidden and _beside(tag, m[3], [p.partition("#")[0] for p in path[:-1]]):
+            labels.append(label)
+            if not hidden and tag in SKIPPED:
                 hidden = len(path)
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b", re.I).search(html, at)
                 at = end.start() if end else len(html)
+        del labels[len(path):]
         if hidden > len(path):
             hidden = 0
+        if link > len(path) + 1:
+            link = 0  # never closed
     if not hidden:
         parts.append(html[at:])
         flush()
     return found
 
 
+def _beside(blocks: list[Block], central: list[bool]) -> set[str]:
+    """Labels of what lies beside the article: those around no more than half of the central text."""
+    sizes: dict[str, int] = defaultdict(int)
+    for block, inside in zip(blocks, central):
+        for label in set(block.labels):
+            sizes[label] += len(block.text) * inside
+    if any(central):
+        half = sum(len(b.text) for b, inside in zip(blocks, central) if inside) / 2
+        return {label for label, size in sizes.items() if size <= half}
+    return set(sizes)
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the element that holds the page's content paths, joined by one space."""
     blocks = blocks_of(html or "")
+    hinted = [any(_name(p) in ("article", "main") for p in b.path) for b in blocks]
+    # Without <article> and <main>, any text may be the article, but not that of a menu or footer.
+    central = hinted if any(hinted) else [ASIDE.isdisjoint({*b.labels} - {"form"}) and "header" not in b.labels for b in blocks]
+    beside = _beside(blocks, central)
+    blocks = [b for b in blocks if beside.isdisjoint(b.labels)]
     if not blocks:
         return ""
     kinds = [tuple(p.partition("#")[0] for p in b.path) for b in blocks]

@@ -23,3 +23,21 @@ def test_odd_pages(spark):
     texts = ["", "", "plain <text>", "cut &", "cut", "deep", "", "", "no id", "plain <text>"]
     assert got == [(i, t, len(t)) for (i, _), t in zip(rows, texts)]
     assert extract_text(frame.limit(0)).count() == 0
+
+
+LONG = "<p>One long sentence follows another here, and each of them, as is usual, says something. So it goes on.</p>"
+SAID = LONG[3:-4]
+
+
+def test_labels_around_the_article_hide_nothing():
+    for start, end in (("<div class='layout with-sidebar'>", "</div>"), ("<div class='post no-comments'>", "</div>"), ("<form>", "</form>"),
+                       ("<div class=widget>", "</div>")):
+        for tag in ("article", "div"):
+            page = f"{start}<{tag}><h1>A</h1>{LONG * 2}</{tag}><div class=sidebar><p>More, and more.</p></div>{end}"
+            assert main_text(f"<nav><a href='/'>Home</a></nav>{page}<footer>Me, of course.</footer>") == f"A {SAID} {SAID}"
+
+
+def test_formulas_and_text_behind_a_labelled_word_stay():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_text(f"<article>{LONG}<p>Here {formula} holds.</p></article>") == f"{SAID} Here x = 2 holds."
+    assert main_text(f"<article>{LONG}<p>Go <span class=share>Share</span> on, now.</p></article>") == f"{SAID} Go on, now."
