@@ -3,9 +3,8 @@
 A page is a sequence of text blocks, each under a path of tags from the root.
 Paths that lead to the article hold much text and punctuation per block; paths
 to menus and notices hold little. The ratios are smoothed over neighbouring
-blocks and fused into one score per path. Paths above the threshold mark the
-article, and the element that holds them decides which headings and short
-paragraphs belong to it.
+blocks and fused into one score. Blocks above the threshold are the article's
+content; the headings, lists and short paragraphs among them belong to it too.
 """
 
 from __future__ import annotations
@@ -45,7 +44,11 @@ breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar comment c
 related recommended recommendations share sharing social widget widgets skip search""".split())
 #: Words before them that turn a label into one of the page's layout, as in "with-sidebar" or "no-comments".
 LAYOUT = frozenset("with without has have no not".split())
+#: Elements that give a short text a place in the article.
+STRUCTURE = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption pre blockquote".split())
 SMOOTH = 1  # neighbours on each side
+THRESHOLD = 0.1  # of the best block's score
+LOWERED = 0.1  # what a label, or a place outside <article> and <main>, leaves of a score
 
 
 class Block(NamedTuple):
@@ -150,37 +153,55 @@ def _beside(blocks: list[Block], central: list[bool]) -> set[str]:
     return set(sizes)
 
 
+def _scores(blocks: list[Block], weights: list[float]) -> list[float]:
+    """Text and punctuation per block of each tag path, smoothed over neighbouring blocks and fused with itself."""
+    kinds = [tuple(map(_name, b.path)) for b in blocks]
+    totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
+    for kind, block in zip(kinds, blocks):
+        total = totals[kind]
+        total[0] += len(block.text) - 0.95 * block.linked
+        total[1] += sum(block.text.count(c) for c in ".,;:!?。、，")
+        total[2] += 1
+    ratio = [w * totals[k][0] / totals[k][2] * (1 + totals[k][1] / totals[k][2]) for k, w in zip(kinds, weights)]
+    near = [ratio[max(0, i - SMOOTH):i + SMOOTH + 1] for i in range(len(ratio))]
+    return [(a * sum(n) / len(n)) ** 0.5 for a, n in zip(ratio, near)]
+
+
 def main_text(html: str | None) -> str:
-    """Blocks of the element that holds the page's content paths, joined by one space."""
+    """The page's content blocks and the short ones that belong to them, joined by one space."""
     blocks = blocks_of(html or "")
     hinted = [any(_name(p) in ("article", "main") for p in b.path) for b in blocks]
     # Without <article> and <main>, any text may be the article, but not that of a menu or footer.
     central = hinted if any(hinted) else [ASIDE.isdisjoint({*b.labels} - {"form"}) and "header" not in b.labels for b in blocks]
     beside = _beside(blocks, central)
-    blocks = [b for b in blocks if beside.isdisjoint(b.labels)]
-    if not blocks:
+    kept = [i for i, b in enumerate(blocks) if beside.isdisjoint(b.labels)]
+    if not kept:
         return ""
-    kinds = [tuple(p.partition("#")[0] for p in b.path) for b in blocks]
-    totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for kind, block in zip(kinds, blocks):
-        total = totals[kind]
-        total[0] += len(block.text)
-        total[1] += sum(block.text.count(c) for c in ".,;:!?。、，")
-        total[2] += 1
-    ratio = [totals[k][0] / totals[k][2] * (1 + totals[k][1] / totals[k][2]) for k in kinds]
-    smooth = [sum(ratio[max(0, i - SMOOTH):i + SMOOTH + 1]) / len(ratio[max(0, i - SMOOTH):i + SMOOTH + 1]) for i in range(len(ratio))]
-    fused = [(a * b) ** 0.5 for a, b in zip(ratio, smooth)]
-    best = max(range(len(blocks)), key=lambda i: fused[i] * len(blocks[i].text))
-    content = [b for b, score in zip(blocks, fused) if score >= 0.5 * fused[best]]
+    weights = [LOWERED ** (bool(blocks[i].labels) + (not central[i])) for i in kept]
+    blocks = [blocks[i] for i in kept]
+    scores = _scores(blocks, weights)
+    best = max(range(len(blocks)), key=lambda i: scores[i] * len(blocks[i].text))
+    content = [score >= THRESHOLD * scores[best] for score in scores]
+    around = {p for b, chosen in zip(blocks, content) if chosen for p in b.path[:-1]}  # elements with content inside
     inside = blocks[best].path
-    articles = [i for i, p in enumerate(inside) if p.partition("#")[0] in ("article", "main")]
+    articles = [d for d, p in enumerate(inside, 1) if _name(p) == "main"] or [d for d, p in enumerate(inside, 1) if _name(p) == "article"]
     if articles:
-        depth = articles[-1] + 1
+        depth = articles[0]
     else:  # the smallest element around the best block with nearly all text under content paths
-        size = sum(len(b.text) for b in content)
-        depth = max(d for d in range(max(1, len(inside)))
-                    if d == 0 or sum(len(b.text) for b in content if b.path[:d] == inside[:d]) >= 0.8 * size)
-    return " ".join(b.text for b in blocks if b.path[:depth] == inside[:depth])
+        size = sum(len(b.text) for b, chosen in zip(blocks, content) if chosen)
+        depth = max(d for d in range(max(1, len(inside))) if d == 0 or sum(
+            len(b.text) for b, chosen in zip(blocks, content) if chosen and b.path[:d] == inside[:d]) >= 0.8 * size)
+    whole = inside[:depth]
+
+    def belongs(block: Block) -> bool:
+        """Whether a short block is part of the article: no menu, and no notice in an element of its own."""
+        if block.path[:len(whole)] != whole or 2 * block.linked > len(block.text):
+            return False
+        inner = block.path[len(whole):]
+        return any(_name(p) in STRUCTURE for p in inner) or not inner or (
+            _name(inner[-1]) == "p" and (len(inner) == 1 or inner[-2] in around)) or inner[-1] in around
+
+    return " ".join(b.text for b, chosen in zip(blocks, content) if b.path[:len(whole)] == whole and (chosen or belongs(b)))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -29,6 +29,13 @@ LONG = "<p>One long sentence follows another here, and each of them, as is usual
 SAID = LONG[3:-4]
 
 
+def test_scores_choose_the_content():
+    parts = f"<main><article><h2>A</h2>{LONG * 3}</article><article><h2>B</h2>{LONG}</article></main>"
+    assert main_text(parts) == f"A {SAID} {SAID} {SAID} B {SAID}"
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/b'>Shop</a></ul><div>We use cookies.</div>"
+    assert main_text(f"<article>{menu}<h1>A</h1>{LONG * 3}<p>Short.</p></article>") == f"A {SAID} {SAID} {SAID} Short."
+
+
 def test_labels_around_the_article_hide_nothing():
     for start, end in (("<div class='layout with-sidebar'>", "</div>"), ("<div class='post no-comments'>", "</div>"), ("<form>", "</form>"),
                        ("<div class=widget>", "</div>")):
