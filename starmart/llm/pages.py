@@ -183,15 +183,13 @@ def main_text(html: str | None) -> str:
     best = max(range(len(blocks)), key=lambda i: scores[i] * len(blocks[i].text))
     content = [score >= THRESHOLD * scores[best] for score in scores]
     around = {p for b, chosen in zip(blocks, content) if chosen for p in b.path[:-1]}  # elements with content inside
-    inside = blocks[best].path
-    articles = [d for d, p in enumerate(inside, 1) if _name(p) == "main"] or [d for d, p in enumerate(inside, 1) if _name(p) == "article"]
-    if articles:
-        depth = articles[0]
-    else:  # the smallest element around the best block with nearly all text under content paths
-        size = sum(len(b.text) for b, chosen in zip(blocks, content) if chosen)
-        depth = max(d for d in range(max(1, len(inside))) if d == 0 or sum(
-            len(b.text) for b, chosen in zip(blocks, content) if chosen and b.path[:d] == inside[:d]) >= 0.8 * size)
-    whole = inside[:depth]
+    paths = [b.path for b, chosen in zip(blocks, content) if chosen]
+    depth = next((d for d, level in enumerate(zip(*paths)) if len(set(level)) > 1), min(map(len, paths)))
+    whole = paths[0][:depth]  # the smallest element that holds all content
+    articles = [d for d, p in enumerate(whole, 1) if _name(p) in ("article", "main")]
+    while whole and not articles and _name(whole[-1]) in STRUCTURE | {"p"}:
+        whole = whole[:-1]
+    whole = whole[:articles[-1]] if articles else whole
 
     def belongs(block: Block) -> bool:
         """Whether a short block is part of the article: no menu, and no notice in an element of its own."""
@@ -201,7 +199,7 @@ def main_text(html: str | None) -> str:
         return any(_name(p) in STRUCTURE for p in inner) or not inner or (
             _name(inner[-1]) == "p" and (len(inner) == 1 or inner[-2] in around)) or inner[-1] in around
 
-    return " ".join(b.text for b, chosen in zip(blocks, content) if b.path[:len(whole)] == whole and (chosen or belongs(b)))
+    return " ".join(b.text for b, chosen in zip(blocks, content) if chosen or belongs(b))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

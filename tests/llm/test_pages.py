@@ -48,3 +48,8 @@ def test_formulas_and_text_behind_a_labelled_word_stay():
     formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
     assert main_text(f"<article>{LONG}<p>Here {formula} holds.</p></article>") == f"{SAID} Here x = 2 holds."
     assert main_text(f"<article>{LONG}<p>Go <span class=share>Share</span> on, now.</p></article>") == f"{SAID} Go on, now."
+
+
+def test_all_sections_of_an_article_stay():
+    assert main_text(f"<div>{LONG * 6}</div><div>{LONG}</div><div class=ad>Buy.</div>") == " ".join([SAID] * 7)
+    assert main_text(f"<div class=a><h2>A</h2>{LONG * 6}</div><section><h2>B</h2>{LONG}</section>") == " ".join(["A", *[SAID] * 6, "B", SAID])
