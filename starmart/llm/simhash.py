@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.session import cut_lineage
+from starmart.session import cut_lineage, store
 
 SHINGLE, DISTANCE, SEED = 3, 3, 42
 TREE_SIZE = 2000
@@ -171,15 +171,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def deduplicate(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest key; all columns stay.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest key; all columns stay.
 
-    Rows without a key stay. Rows repeating a key count as one document, of which one row stays.
+    Texts alone decide what is a duplicate: rows that share a key but not their text stay, and copies without a key go.
     """
-    others = near_duplicates(docs, shingle, distance, key).where(F.col(key) != F.col("component_id")).select(key)
-    kept = docs.join(others.distinct(), key, "left_anti").select(*docs.columns)
-    alone = "_alone_" + "_".join(docs.columns)  # a name that docs lacks
-    return (kept.withColumn(alone, F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
-            .dropDuplicates([key, alone]).drop(alone))
+    row = "_" * (1 + max(map(len, docs.columns)))  # a name that docs lacks
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("id"))
+    rows = store(docs.withColumn(row, place), "near-duplicates")  # each row has one id from here on
+    others = near_duplicates(rows, shingle, distance, row).where(F.col(row)["id"] != F.col("component_id")["id"])
+    others = others.select(F.col(row)["id"].alias("other"))
+    return rows.join(others, rows[row]["id"] == others["other"], "left_anti").select(*docs.columns)
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,12 +59,17 @@ def test_links_join_what_is_near_in_large_buckets(spark, monkeypatch):
 
 
 def test_one_document_of_each_group_stays(odd_documents):
-    groups = {r.component_id for r in near_duplicates(odd_documents).collect() if r.doc_id is not None}
+    groups = {r.component_id for r in near_duplicates(odd_documents).collect()}
     kept = deduplicate(odd_documents)
     assert kept.columns == odd_documents.columns
-    ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted(groups)
-    assert ids.count(None) == 2
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
+
+
+def test_texts_decide_whatever_the_key(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (5, one), (5, two), (5, three), (None, two), (None, "alone without a key"), (None, "alone without a key")]
+    kept = deduplicate(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (5, two), (5, three), (None, "alone without a key")])
 
 
 def test_long_chain_is_one_component(spark):
