@@ -64,17 +64,8 @@ def _covered(spans: Column) -> Column:
         F.greatest(done["reach"], x["past"]).alias("reach")), lambda done: done["n"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, key: str = "doc_id",
-                       text: str = "text") -> DataFrame:
-    """Measure how much of each document the benchmark's windows of ``n`` words cover.
-
-    Returns one row per row of ``docs``: the key, ``n_words``, ``n_hit`` (words
-    inside an occurrence of a window), ``n_items`` (items with such a window),
-    ``items`` (their ids as sorted strings) and ``contaminated``. A null or
-    wordless text has no words and is clean. Repeated rows get equal results, as
-    do rows without a key. Items without words are passed over. Other columns of
-    ``docs`` are not read. Empty tables give empty or clean results.
-    """
+def _measured(docs: DataFrame, benchmark: DataFrame, n: int, key: str, text: str) -> DataFrame:
+    """For each distinct key and text: ``id``, ``text_hash``, ``n_words``, ``copies``, ``items`` and the ``spans`` they cover."""
     windows = benchmark_windows(benchmark, n)
     blocks = max(1, -(-windows.count() // BLOCK))
     split = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"),
@@ -83,20 +74,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, key:
         _scan(split, windows if blocks == 1 else windows.where(F.pmod("hash", F.lit(blocks)) == b), b == 0)
         for b in range(blocks)])
     whole, hit = F.col("items").isNull(), F.col("items").isNotNull()
-    rows = found.groupBy("id", "text_hash").agg(
+    return found.groupBy("id", "text_hash").agg(
         F.max(F.when(whole, F.col("at"))).cast("long").alias("n_words"), F.count_if(whole).cast("int").alias("copies"),
         F.array_sort(F.collect_set(F.when(hit, F.struct("at", "past")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    n_hit = _covered(F.col("spans")).cast("long")
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, key: str = "doc_id",
+                       text: str = "text") -> DataFrame:
+    """Measure how much of each document the benchmark's windows of ``n`` words cover.
+
+    Returns one row per row of ``docs``: the key, ``n_words``, ``n_hit`` (words
+    inside an occurrence of a window), ``n_items`` (items with such a window),
+    ``items`` (their ids as sorted strings) and ``contaminated``. A null or
+    wordless text has no words and is clean. Repeated rows get equal results, as
+    do rows without a key. Items without words are passed over. Other columns of
+    ``docs`` are not read. Empty tables give empty or clean results.
+    """
+    rows, n_hit = _measured(docs, benchmark, n, key, text), _covered(F.col("spans")).cast("long")
     return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(F.col("id").alias(key), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                     "items", (F.size("spans") > 0).alias("contaminated")))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; all columns stay. Rows without a key stay."""
-    bad = find_contamination(docs, benchmark, n, key).where("contaminated").select(F.col(key)).distinct()
-    return docs.join(bad, key, "left_anti").select(*docs.columns)
+def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark window; all columns stay.
+
+    Rows are told apart by key and text, so a missing or shared key neither saves a row nor condemns it.
+    """
+    bad = _measured(docs, benchmark, n, key, text).where(F.size("spans") > 0).select("id", "text_hash")
+    same = docs[key].eqNullSafe(bad["id"]) & (F.xxhash64(docs[text]) == bad["text_hash"])
+    return docs.join(bad, same, "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,10 +51,17 @@ def test_contaminated_documents_go(spark, odd_documents, items):
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     kept = decontaminate(odd_documents, benchmark)
     assert kept.columns == odd_documents.columns
-    wanted = Counter(r.doc_id for r in odd_documents.collect() if r.doc_id is None or not expected(r.text, items)[3])
+    wanted = Counter(r.doc_id for r in odd_documents.collect() if not expected(r.text, items)[3])
     assert Counter(r.doc_id for r in kept.collect()) == wanted
 
 
+def test_missing_and_shared_keys(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(None, f"See {passage}"), (None, "clean"), (7, passage), (7, "clean too"), (7, None)], "doc_id int, text string")
+    kept = decontaminate(docs, spark.createDataFrame([(1, passage)], "item_id int, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, "clean"), (7, "clean too"), (7, None)])
+
+
 def test_empty_tables(spark, odd_documents, no_documents):
     nothing = spark.createDataFrame([], "item_id int, text string")
     some = spark.createDataFrame([(1, "bala ceme")], "item_id int, text string")
