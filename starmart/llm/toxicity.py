@@ -31,7 +31,6 @@ BEGINNINGS = (4, 5, 6, 8)  # bytes of a word that can be a feature
 MIN_SHARE = 0.9  # of a feature's places that lie in toxic documents
 SEGMENT = 32  # tokens of a training sequence
 STEPS, RATE = 80, 0.4
-MARKED_SEGMENTS, PLAIN_SEGMENTS = 6000, 3000  # with a feature, and without
 LONGEST_POWER = 1024  # transitions have settled long before
 
 
@@ -98,8 +97,11 @@ def _telling(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, kind: int)
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """Maximise the likelihood of the token labels over segments of the training texts."""
-    rows = []
+    """Maximise the likelihood of the token labels over all segments of the training texts.
+
+    Segments without a feature are all alike to the field, so one of them stands for their number.
+    """
+    rows, plain = [], 0
     for words in words_of(texts, LETTERS):
         index = np.zeros((len(words.hashes), 1 + len(BEGINNINGS)), np.int64)
         for k, hashes in enumerate(_token_features(words)):
@@ -107,14 +109,17 @@ def _fit(texts: pa.Array, toxic: np.ndarray, features: np.ndarray) -> tuple[np.n
             index[:, k] = np.where(features[at] == hashes, at + 1, 0)
         label = index.any(1) & toxic[words.rows + words.first].astype(bool)
         full = len(index) // SEGMENT * SEGMENT
-        rows.append((index[:full].reshape(-1, SEGMENT, index.shape[1]), label[:full].reshape(-1, SEGMENT)))
-    index, label = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
-    marked = index.any((1, 2))
-    chosen = np.concatenate([np.flatnonzero(marked)[-MARKED_SEGMENTS:], np.flatnonzero(~marked)[-PLAIN_SEGMENTS:]])
-    index, label = index[chosen], label[chosen].astype(int)
+        index, label = index[:full].reshape(-1, SEGMENT, index.shape[1]), label[:full].reshape(-1, SEGMENT)
+        marked = index.any((1, 2))
+        plain += int((~marked).sum())
+        rows.append((index[marked], label[marked]))
+    index = np.concatenate([r[0] for r in rows] + [np.zeros((1, SEGMENT, 1 + len(BEGINNINGS)), np.int64)])
+    label = np.concatenate([r[1] for r in rows] + [np.zeros((1, SEGMENT), bool)]).astype(int)
+    times = np.ones(len(index))
+    times[-1] = plain
     weights, bias, transition = np.zeros(len(features) + 1), -2.0, np.zeros((2, 2))
-    n = max(1, label.size)
-    pairs = np.bincount((2 * label[:, :-1] + label[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+    n = max(1, times.sum() * SEGMENT)
+    pairs = np.bincount((2 * label[:, :-1] + label[:, 1:]).ravel(), np.repeat(times, SEGMENT - 1), 4).reshape(2, 2)
     used = index > 0
     scale = [np.maximum(np.bincount(index[used], minlength=len(weights)), 1), n / 10, n / 10]
     speed = [np.zeros_like(weights), 0.0, np.zeros((2, 2))]
@@ -133,8 +138,8 @@ def _fit(texts: pa.Array, toxic: np.ndarray, features: np.ndarray) -> tuple[np.n
         marginal = forward * backward
         marginal = (marginal[..., 1] / marginal.sum(2)).T
         edge = forward[:-1, :, :, None] * jump * (emit * backward)[1:, :, None, :]
-        edge = (edge / edge.sum((2, 3), keepdims=True)).sum((0, 1))
-        miss = label - marginal
+        edge = ((edge / edge.sum((2, 3), keepdims=True)).sum(0) * times[:, None, None]).sum(0)
+        miss = (label - marginal) * times[:, None]
         slope = [np.bincount(index[used], np.repeat(miss[..., None], index.shape[2], 2)[used], len(weights)),
                  miss.sum(), pairs - edge]
         for k, (s, size) in enumerate(zip(slope, scale)):

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.resampling import resample
-from starmart.llm.toxicity import score_toxicity, toxic_documents, train
+from starmart.llm.toxicity import _fit, score_toxicity, toxic_documents, train
+from starmart.llm.wordhash import LETTERS, words_of
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,13 @@ def test_toxic_words_are_tagged(spark, labelled, odd_documents):
     assert odd.count() == odd_documents.count() and odd.where("score is null or score > 0.3").count() == 0
 
 
+def test_all_sampled_texts_are_learnt_from():
+    texts = pa.array(["zonkhead and more " * 200, "grumbag and more " * 80_000], pa.large_string())
+    features = np.unique(np.concatenate([w.hashes for w in words_of(pa.array(["zonkhead grumbag"], pa.large_string()), LETTERS)]))
+    weights, _, _ = _fit(texts, np.ones(2), features)
+    assert len(weights) == 2 and (weights > 1).all()
+
+
 def test_without_examples_nothing_is_toxic(spark, labelled, no_documents):
     for few in (labelled.where("toxic = 0"), labelled.limit(0)):
         assert score_toxicity(labelled, train(few, few)).where("score >= 0.3").count() == 0
