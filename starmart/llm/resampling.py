@@ -20,7 +20,6 @@ from starmart.llm.wordhash import LETTERS, Words, ngrams, words_of
 from starmart.operators.ordering import number_rows
 
 BUCKETS = 10_000
-TARGET_DOCS = 20_000  # rated documents that the target model is counted over, at most
 SHARE = 0.5  # of the documents that are selected
 SHARPNESS = 20.0  # how much importance weighs against chance
 
@@ -87,9 +86,12 @@ def resample(docs: DataFrame, good: DataFrame, share: float = SHARE, seed: int =
     return ranked.select(key, "log_ratio", "draw", "rank", (F.col("rank") <= wanted).alias("selected"))
 
 
+def rated_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose document is rated good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+
+
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document against those rated good, and the half that resampling selects."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    rated = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
-    chosen = rated.orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCS)  # so few ids are safe to broadcast
-    return resample(docs, docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    return resample(docs, rated_good(docs, spark.read.parquet(f"{folder}/labels.parquet")))

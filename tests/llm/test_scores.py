@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.resampling import resample
+from starmart.llm.resampling import count_ngrams, rated_good, resample
 from starmart.llm.toxicity import _fit, score_toxicity, toxic_documents, train
 from starmart.llm.wordhash import LETTERS, words_of
 
@@ -74,3 +74,8 @@ def test_resampling_prefers_the_target(spark, labelled, odd_documents, no_docume
     assert sum(r.selected and r.toxic for r in drawn) > 100
     assert resample(odd_documents, no_documents).count() == odd_documents.count()
     assert resample(no_documents, no_documents).count() == 0
+
+
+def test_every_document_rated_good_counts(spark):
+    docs = spark.range(50_000).selectExpr("id as doc_id", "'word' as text")
+    assert count_ngrams(rated_good(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as quality"))).sum() == 25_000
