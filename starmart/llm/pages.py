@@ -42,10 +42,12 @@ BESIDE = frozenset("""ad ads adv advert adverts advertisement advertising banner
 consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login sidebar aside nav navbar navigation menu
 breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar comment comments disqus respond reply replies discussion
 related recommended recommendations share sharing social widget widgets skip search""".split())
-#: Words before them that turn a label into one of the page's layout, as in "with-sidebar" or "no-comments".
-LAYOUT = frozenset("with without has have no not".split())
+#: Words of layout that may stand beside them. Any other word makes a label a name of its own, as in "comment-syntax" or "related-work".
+FILLER = frozenset("""area articles bar block bottom box button buttons center column container content count entry feed field float form google group head
+header heading holder icon icons inline inner input item items label large left link links list main media meta mobile module outer page panel
+popular post posts primary right row section secondary slot small stories sub text thread title top unit user widget wrap wrapper""".split())
 #: Elements that give a short text a place in the article.
-STRUCTURE = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption pre blockquote".split())
+STRUCTURE = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption pre blockquote summary legend address".split())
 SMOOTH = 1  # neighbours on each side
 THRESHOLD = 0.1  # of the best block's score
 LOWERED = 0.1  # what a label, or a place outside <article> and <main>, leaves of a score
@@ -69,8 +71,8 @@ def _label(tag: str, attributes: str, path: list[str]) -> str:
     if tag not in ("html", "body", "article", "main"):
         for m in LABEL.finditer(attributes):
             for name in m[1].lower().strip("\"'").split():
-                words = re.split(r"[^a-z]+", name)
-                if not BESIDE.isdisjoint(words) and LAYOUT.isdisjoint(words):
+                words = {w for w in re.split(r"[^a-z]+", name) if w}
+                if words & BESIDE and words <= BESIDE | FILLER:
                     return f"{tag} {m[1]}"
     return ""
 

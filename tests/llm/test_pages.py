@@ -53,3 +53,16 @@ def test_formulas_and_text_behind_a_labelled_word_stay():
 def test_all_sections_of_an_article_stay():
     assert main_text(f"<div>{LONG * 6}</div><div>{LONG}</div><div class=ad>Buy.</div>") == " ".join([SAID] * 7)
     assert main_text(f"<div class=a><h2>A</h2>{LONG * 6}</div><section><h2>B</h2>{LONG}</section>") == " ".join(["A", *[SAID] * 6, "B", SAID])
+
+
+def test_names_of_sections_hide_nothing():
+    for place in ("section id=search-algorithms", "div class='related-work'", "section id='comment-syntax'", "div class=share-of-votes"):
+        part = f"<{place}><h2>B</h2>{LONG}</{place.split()[0]}>"
+        assert main_text(f"<article><h1>A</h1>{LONG}{part}{LONG}</article>") == f"A {SAID} B {SAID} {SAID}"
+    for place in ("div id=comments", "div class='comment-list'", "ul class='related-posts'", "div class='ad-slot-1'"):
+        part = f"<{place}><p>{SAID}</p></{place.split()[0]}>"
+        assert main_text(f"<article><h1>A</h1>{LONG * 2}{part}</article>") == f"A {SAID} {SAID}"
+
+
+def test_short_summaries_stay():
+    assert main_text(f"<article>{LONG}<details><summary>More</summary>{LONG}</details></article>") == f"{SAID} More {SAID}"
