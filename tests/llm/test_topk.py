@@ -17,13 +17,13 @@ def test_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(topk, "QUERIES", block // 4)
     vectors = [[rng.gauss(c, 0.1) for c in (0.1, -0.1, 0.2, 0, 0)] for _ in range(300)]
     rows = [*enumerate(vectors), (300, vectors[3]), (301, None), (302, [1.0, None, 1.0, 1.0, 1.0]), (303, [math.nan] * 5), (304, [math.inf] * 5),
-            (305, []), (306, [1.0, 2.0]), (None, vectors[0]), (20, vectors[20])]
+            (305, []), (306, [1.0, 2.0]), (None, vectors[0]), (20, vectors[20]), (20, vectors[7]), (9, vectors[30])]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").withColumn("score", F.lit("clash"))
-    whole = {i: [math.floor(64 * x) for x in v] for i, v in rows if i is not None and i < 301 or i == 306}
+    whole = [(i, [math.floor(64 * x) for x in v]) for i, v in rows if i is not None and (i < 301 or i == 306)]
     wanted = []
-    for q in whole:
+    for n, (q, asked) in enumerate(whole):
         if q % 20 == 0:
-            best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
+            best = sorted((-sum(a * b for a, b in zip(asked, v)), i) for m, (i, v) in enumerate(whole) if m != n and len(v) == len(asked))
             wanted += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best[:7])]
     assert sorted(map(tuple, top_k(frame, F.col("vec_id") % 20 == 0, 7).collect())) == sorted(wanted)
 
