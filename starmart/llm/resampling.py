@@ -21,6 +21,7 @@ from starmart.operators.ordering import number_rows
 
 BUCKETS = 10_000
 SHARE = 0.5  # of the documents that are selected
+TARGET_DOCS = 100_000  # documents that the target model is fitted on
 SHARPNESS = 20.0  # how much importance weighs against chance
 
 
@@ -33,19 +34,23 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([row, row[:-1][inside] if len(pairs) else row[:0]])
 
 
-def count_ngrams(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """N-grams of all texts by bucket. Each batch adds up its own before anything is shuffled."""
+def count_ngrams(docs: DataFrame, target: str = "target", text: str = "text") -> np.ndarray:
+    """N-grams by bucket: of the texts where ``target`` holds, and of all. One pass; each task adds up its own counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
+            wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for words in words_of(batch.column(0), LETTERS):
-                total += np.bincount(_buckets(words)[0], minlength=BUCKETS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
-
-    out = np.zeros(BUCKETS, np.int64)
-    for bucket, n in docs.select(text).mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").sum("n").collect():
-        out[bucket] = n  # BUCKETS rows at most
+                bucket, row = _buckets(words)
+                total[0] += np.bincount(bucket[wanted[words.first + row]], minlength=BUCKETS)
+                total[1] += np.bincount(bucket, minlength=BUCKETS)
+        model, at = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(model), pa.array(at), pa.array(total[model, at])], names=["model", "bucket", "n"])
+
+    out = np.zeros((2, BUCKETS), np.int64)
+    counted = docs.select(text, target).mapInArrow(count, "model bigint, bucket bigint, n bigint")
+    for model, bucket, n in counted.groupBy("model", "bucket").sum("n").collect():  # 2 * BUCKETS rows at most
+        out[model, bucket] = n
     return out
 
 
@@ -65,18 +70,25 @@ def importance(docs: DataFrame, target: np.ndarray, every: np.ndarray, key: str
     return docs.select(key, text).mapInArrow(weigh, f"`{key}` {docs.schema[key].dataType.simpleString()}, log_ratio double")
 
 
-def resample(docs: DataFrame, good: DataFrame, share: float = SHARE, seed: int = 17, key: str = "doc_id",
-             text: str = "text") -> DataFrame:
-    """Draw ``share`` of ``docs`` without replacement, by their likeness to the texts of ``good``.
+def resample(docs: DataFrame, good: DataFrame, share: float = SHARE, target_docs: int = TARGET_DOCS, seed: int = 17,
+             key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Draw ``share`` of ``docs`` without replacement, by their likeness to the documents whose keys ``good`` holds.
+
+    The target model is fitted on at most ``target_docs`` keys of ``good``, drawn
+    by hash, so only that many keys are sent to the tasks and no text is ever
+    shuffled. The other model counts all documents, and all are weighed.
 
     Returns one row per row of ``docs``: the key, ``log_ratio``, ``draw`` (the
     value that rows are ranked by), ``rank`` from 1 and ``selected``. The draw
     depends on the key, ``seed`` and text alone, so a rerun selects the same
     rows. Null, empty and wordless texts have a ratio of 0. Repeated rows and rows
-    without a key are drawn like any other. Other columns are not read. An empty
+    without a key are drawn like any other; a null in ``good`` names none. Other columns are not read. An empty
     table gives an empty result, and an empty ``good`` a draw by chance.
     """
-    target, every = count_ngrams(good, text), count_ngrams(docs, text)
+    drawn = good.select(F.col(key).alias("_good")).where("_good is not null").distinct().orderBy(
+        F.xxhash64("_good", F.lit(seed)), "_good").limit(target_docs)
+    target, every = count_ngrams(docs.select(key, text).join(F.broadcast(drawn), F.col(key) == F.col("_good"), "left").select(
+        text, F.col("_good").isNotNull().alias("target")), "target", text)
     target = target if target.any() else every
     chance = (F.shiftrightunsigned(F.xxhash64(key, "log_ratio", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     drawn = importance(docs, target, every, key, text).withColumn(
@@ -86,12 +98,7 @@ def resample(docs: DataFrame, good: DataFrame, share: float = SHARE, seed: int =
     return ranked.select(key, "log_ratio", "draw", "rank", (F.col("rank") <= wanted).alias("selected"))
 
 
-def rated_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All rows of ``docs`` whose document is rated good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-
-
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document against those rated good, and the half that resampling selects."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return resample(docs, rated_good(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return resample(spark.read.parquet(f"{folder}/documents.parquet"), labels.where("quality = 1"))

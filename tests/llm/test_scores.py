@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm.resampling import count_ngrams, rated_good, resample
+from starmart.llm.resampling import BUCKETS, resample
 from starmart.llm.toxicity import _fit, score_toxicity, toxic_documents, train
 from starmart.llm.wordhash import LETTERS, words_of
 
@@ -76,6 +79,24 @@ def test_resampling_prefers_the_target(spark, labelled, odd_documents, no_docume
     assert resample(no_documents, no_documents).count() == 0
 
 
-def test_every_document_rated_good_counts(spark):
-    docs = spark.range(50_000).selectExpr("id as doc_id", "'word' as text")
-    assert count_ngrams(rated_good(docs, docs.selectExpr("doc_id", "int(doc_id % 2) as quality"))).sum() == 25_000
+def test_importance_equals_a_plain_count(spark):
+    rows = [(1, "Good words, good"), (2, "bad Words"), (3, None), (4, "good"), (4, "good"), (None, "bad bad")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    good = spark.createDataFrame([(1, "x"), (4, "x"), (4, "x"), (None, "x"), (77, "x")], "doc_id bigint, text string")
+
+    def grams(text):
+        words = re.findall("[a-z]+", (text or "").lower())
+        return words + list(zip(words, words[1:]))
+
+    target = Counter(g for i, t in rows if i in (1, 4) for g in grams(t))
+    every = Counter(g for _, t in rows for g in grams(t))
+    ratio = {g: math.log((target[g] + 1) / (target.total() + BUCKETS)) - math.log((every[g] + 1) / (every.total() + BUCKETS)) for g in every}
+    wanted = sorted((i or 0, round(sum(map(ratio.get, grams(t))) / max(1, len(grams(t))), 9)) for i, t in rows)
+    assert sorted((r.doc_id or 0, round(r.log_ratio, 9)) for r in resample(docs, good).collect()) == wanted
+
+
+def test_target_documents_are_bounded(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 2 = 0, 'even', 'odd') as text")
+    few, many = (resample(docs, docs.where("doc_id % 2 = 0"), target_docs=n).groupBy("doc_id").agg(
+        F.first("log_ratio").alias("r")).where("doc_id = 0").first().r for n in (10, 5000))
+    assert few < many
