@@ -14,26 +14,33 @@ within a group and no window expresses it. The plan keeps that sequential
 part small:
 
 1. Credits whose quantity or amount is (nearly) zero are settled as skipped.
-2. Each credit's price band is an interval; one sort-based window sweep per
-   (customer, item, currency) merges overlapping bands into *clusters* and
-   tags each invoice line with the cluster whose band covers its price. Lines
-   outside every band are dropped. Credits of different clusters can never
-   share a candidate, so clusters are independent -- a walk-in customer with
-   many items and prices splits into many small groups.
-3. ``cogroup(...).applyInPandas`` runs the sequential depletion per cluster on
-   integer micro-units, so quantity comparisons are exact. Clusters are
-   hashed into buckets (a few per shuffle partition) and one Python call
-   matches every cluster of a bucket, since most clusters hold one credit.
+2. Each credit's price band is an interval. Overlapping bands of one (customer,
+   item, currency) form a *cluster*, found by a running maximum over the sorted
+   bands that needs no group in one task. Credits of different clusters can
+   never share a candidate. Where every credit of a cluster names a salesperson,
+   each salesperson's credits and lines are matched apart as well.
+3. Invoice lines join the clusters by price bucket; lines outside every band are
+   dropped there, and no lines are sorted.
+4. ``cogroup(...).applyInPandas`` takes the credits of each such unit in turn. An
+   index over its invoice lines finds each credit's line in logarithmic time.
+   Quantities are whole micro-units, so comparisons are exact. One Python call
+   matches many units, since most hold one credit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import unit_price
+from starmart.operators.ordering import in_order, max_before
+from starmart.operators.stock import Stock
+from starmart.session import cut_lineage
 
 GROUP_KEYS = ["card_code", "item_code", "doc_cur"]
 MIN_QUANTITY = 1e-6      # a credit or remaining quantity at or below this is nothing
@@ -41,6 +48,7 @@ MIN_AMOUNT = 1e-4        # a credit amount at or below this is nothing
 PRICE_TOLERANCE = 1e-4   # relative price band, and its absolute floor
 _EPOCH = "1970-01-01"
 _MICRO = 1_000_000
+CREDITS_AT_ONCE = 1_000
 
 MATCH_SCHEMA = ("credit_entry long, credit_line int, inv_entry long, inv_line int, "
                 "inv_doc_num long, inv_days int, outcome string")
@@ -50,10 +58,6 @@ def _days(c: str):
     return F.datediff(F.col(c), F.lit(_EPOCH).cast("date"))
 
 
-def _micro(c: str):
-    return (F.col(c) * F.lit(_MICRO)).cast("long")
-
-
 def _tolerance(price):
     return F.greatest(F.lit(PRICE_TOLERANCE), price * F.lit(PRICE_TOLERANCE))
 
@@ -76,142 +80,143 @@ def credit_side(credit_notes: DataFrame, credit_lines: DataFrame) -> DataFrame:
         unit_price("line_total", "quantity").alias("price"), eligible.alias("eligible"))
 
 
-def price_clusters(credits: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Tag credits and invoice lines with a price cluster; drop lines no band covers.
+def _price_bucket(price: Column) -> Column:
+    """Buckets 1e-4 wide below a price of 1, and 1e-4 wide in log scale above it: a price band spans a handful of them."""
+    return F.when(price < 1, F.floor(price / F.lit(PRICE_TOLERANCE))).otherwise(
+        F.lit(int(1 / PRICE_TOLERANCE)) + F.floor(F.log(price) / F.lit(float(np.log1p(PRICE_TOLERANCE))))).cast("long")
+
+
+def price_clusters(credits: DataFrame) -> DataFrame:
+    """Add ``cluster``, the bounds ``low`` and ``high`` of each credit's price band, and ``seller``.
 
-    One window sweep per group over band starts and line prices, in price
-    order: a band opens a new cluster when it starts beyond the reach of all
-    earlier bands; a line belongs to the current cluster when that reach
-    covers its price. Bands are widened by a hair so the sweep never drops a
-    line the exact test would accept.
+    A band opens a new cluster where it starts beyond the reach of all earlier
+    ones. Bands are widened by a hair, so that no line is left out that the
+    exact test would accept. ``seller`` is the salesperson where all credits of
+    the cluster name one, else null.
     """
     tol = _tolerance(F.col("price")) * F.lit(1 + 1e-9) + F.lit(1e-12)
-    # Both sides carry their own columns through the sweep, so no join back is needed.
-    bands = credits.select("*", (F.col("price") - tol).alias("pos"), F.lit(0).alias("kind"),
-                           (F.col("price") + tol).alias("hi"))
-    points = lines.select("*", F.col("price").alias("pos"), F.lit(1).alias("kind"),
-                          F.lit(None).cast("double").alias("hi"))
-    order = ["pos", "kind", "doc_entry", "line_num"]
-    upto = Window.partitionBy(*GROUP_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*GROUP_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    swept = (bands.unionByName(points, allowMissingColumns=True)
-             .withColumn("_reach_before", F.max("hi").over(before))
-             .withColumn("_opens", (F.col("kind") == 0)
-                         & (F.col("_reach_before").isNull() | (F.col("pos") > F.col("_reach_before"))))
-             .withColumn("cluster", F.sum(F.col("_opens").cast("int")).over(upto))
-             .withColumn("_reach", F.max("hi").over(upto)))
-    tagged_credits = swept.where("kind = 0").select(*credits.columns, F.col("cluster").alias("credit_cluster"))
-    # Fresh aliases give the line side its own column ids, so both sides can later meet in one cogroup.
-    tagged_lines = swept.where((F.col("kind") == 1) & (F.col("_reach") >= F.col("pos"))).select(
-        *[F.col(c).alias(c) for c in lines.columns], F.col("cluster").alias("line_cluster"))
-    return tagged_credits, tagged_lines
-
-
-def _match_cluster(credits: pd.DataFrame, lines: pd.DataFrame) -> list[tuple]:
-    """Sequential depletion within one cluster (runs on an executor); one result tuple per credit."""
-    credits = credits.sort_values(["doc_entry", "line_num"], kind="stable")
-    n = len(lines)
-    if n:
-        lines = lines.sort_values(["days", "doc_entry", "line_num"], kind="stable").reset_index(drop=True)
-    rem = lines["qty"].to_numpy(dtype=np.int64).copy() if n else np.zeros(0, np.int64)
-    price = lines["price"].to_numpy(dtype=float) if n else np.zeros(0)
-    days = lines["days"].to_numpy(dtype=np.int64) if n else np.zeros(0, np.int64)
-    entry = lines["doc_entry"].to_numpy(dtype=np.int64) if n else np.zeros(0, np.int64)
-    line = lines["line_num"].to_numpy(dtype=np.int64) if n else np.zeros(0, np.int64)
-    slp = lines["slp_code"].to_numpy(dtype=float) if n else np.zeros(0)
-    num = lines["doc_num"].to_numpy() if n else np.zeros(0)
-    out = []
-    for c in credits.itertuples(index=False):
-        need = int(c.qty)
-        cand = rem > 1                               # remaining > 1e-6
-        if not pd.isna(c.slp_code):
-            cand &= slp == float(c.slp_code)
-        cand &= np.abs(price - c.price) <= max(PRICE_TOLERANCE, c.price * PRICE_TOLERANCE)
-        idx = np.flatnonzero(cand)
-        if idx.size == 0:
-            out.append((c.doc_entry, c.line_num, None, None, None, None, "no_candidate"))
+    bands = credits.withColumn("low", F.col("price") - tol).withColumn("high", F.col("price") + tol)
+    reached = max_before(in_order(bands, [*GROUP_KEYS, "low", "doc_entry", "line_num"]), GROUP_KEYS, "high", "_reach")
+    opens = F.col("_reach").isNull() | (F.col("low") > F.col("_reach"))
+    opened = max_before(reached.withColumn("_opened", F.when(opens, F.col("_mid"))), GROUP_KEYS, "_opened", "_before")
+    clustered = opened.select(*bands.columns, F.coalesce("_opened", "_before").alias("cluster"))
+    shared = clustered.groupBy("cluster").agg(F.bool_or(F.col("slp_code").isNull()).alias("_shared"))
+    return clustered.join(shared, "cluster").withColumn("seller", F.when(~F.col("_shared"), F.col("slp_code"))).drop("_shared")
+
+
+def lines_in_reach(clustered: DataFrame, lines: DataFrame) -> DataFrame:
+    """The invoice lines whose price a cluster's bands cover, with its ``cluster`` and ``seller``."""
+    bounds = clustered.groupBy("cluster").agg(F.min("low").alias("_low"), F.max("high").alias("_high"))
+    places = clustered.select(*GROUP_KEYS, "cluster", "seller",
+                              F.explode(F.sequence(_price_bucket(F.col("low")), _price_bucket(F.col("high")))).alias("_b"))
+    met = lines.withColumn("_b", _price_bucket(F.col("price"))).join(
+        places.distinct().join(bounds, "cluster"), [*GROUP_KEYS, "_b"])
+    return met.where(F.col("price").between(F.col("_low"), F.col("_high"))
+                     & (F.col("seller").isNull() | (F.col("seller") == F.col("slp_code")))).select(
+        # Fresh aliases, so that lines and credits can meet in one cogroup.
+        *lines.columns, F.col("cluster").alias("cluster"), F.col("seller").alias("seller"))
+
+
+def _micros(rows: pd.DataFrame) -> np.ndarray:
+    """Quantities in millionths; as Python numbers where they would not fit 64 bits."""
+    units = rows["units"].to_numpy(dtype=np.int64)
+    large = len(units) and units.max() > 9 * 10**12
+    return (units.astype(object) if large else units) * _MICRO + rows["micros"].to_numpy(dtype=np.int64)
+
+
+def _match_unit(credits: Iterator[tuple], lines: pd.DataFrame, left: np.ndarray) -> Iterator[tuple]:
+    """Take credits in turn against their unit's lines, which are sorted by salesperson, day, entry and line."""
+    sellers = lines["slp_code"].to_numpy(dtype=float, na_value=np.nan)
+    days, price = lines["days"].to_numpy(dtype=np.int64), lines["price"].to_numpy(dtype=float)
+    cuts = np.flatnonzero(sellers[1:] != sellers[:-1]) + 1 if len(lines) else []
+    shelves = {}
+    for begin, end in zip([0, *cuts], [*cuts, len(lines)]) if len(lines) else ():
+        shelves[begin] = (sellers[begin], Stock(days[begin:end], left[begin:end], price[begin:end]))
+    ids = list(zip(lines["doc_entry"], lines["line_num"]))
+
+    for entry, line, seller, day, need, asked in credits:
+        tolerance = max(PRICE_TOLERANCE, asked * PRICE_TOLERANCE)
+        open_to = [(at, shelf) for at, (own, shelf) in shelves.items() if seller is None or own == seller]
+        any_left, enough = 2, max(2, need - 1)  # more than a millionth, and the credit's quantity but for a millionth
+        before = [(at, shelf, shelf.up_to(day)) for at, shelf in open_to]
+        prior = any(shelf.find(0, end, any_left, asked, tolerance, False) >= 0 for _, shelf, end in before)
+        if not prior and not any(shelf.find(0, shelf.size, any_left, asked, tolerance, False) >= 0 for _, shelf in open_to):
+            yield entry, line, None, "no_candidate"
             continue
-        prior = idx[days[idx] <= c.days] if not pd.isna(c.days) else idx[:0]
-        if prior.size:
-            pick = prior[np.lexsort((line[prior], entry[prior], -days[prior]))]
-        else:
-            pick = idx                               # already earliest first
-        fits = pick[rem[pick] + 1 >= need]
-        if fits.size == 0:
-            out.append((c.doc_entry, c.line_num, None, None, None, None, "too_little_left"))
+        fits = []
+        for at, shelf, end in before:
+            i = shelf.find(0, end if prior else shelf.size, enough, asked, tolerance, prior)
+            if i >= 0 and prior:  # of the latest day with a fitting line, the first one
+                start, _ = shelf.day_of(i)
+                i = shelf.find(start, i + 1, enough, asked, tolerance, False)
+            if i >= 0:
+                fits.append((-shelf.days[i] if prior else shelf.days[i], ids[at + i], at, i))
+        if not fits:
+            yield entry, line, None, "too_little_left"
             continue
-        i = fits[0]
-        rem[i] = max(0, rem[i] - need)
-        kind = "matched_prior" if prior.size else "matched_later"
-        out.append((c.doc_entry, c.line_num, int(entry[i]), int(line[i]), int(num[i]), int(days[i]), kind))
-    return out
-
-
-_CLUSTER_KEYS = [*GROUP_KEYS, "cluster"]
-_EMPTY = pd.DataFrame(columns=["credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num",
-                               "inv_days", "outcome"])
+        _, _, at, i = min(fits)
+        shelves[at][1].take(i, need)
+        yield entry, line, at + i, "matched_prior" if prior else "matched_later"
 
 
 def _match_bucket(credits: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-    """Run the sequential matcher for every cluster that hashed into one bucket.
-
-    Most clusters hold a single credit; matching a bucket of them per Python
-    call keeps the per-call overhead off the hot path.
-    """
-    if credits.empty:
-        return _EMPTY
-    by_cluster = dict(iter(lines.groupby(_CLUSTER_KEYS, sort=False, dropna=False))) if len(lines) else {}
-    empty_lines = lines.iloc[0:0]
-    out = [row for key, c in credits.groupby(_CLUSTER_KEYS, sort=False, dropna=False)
-           for row in _match_cluster(c, by_cluster.get(key, empty_lines))]
-    return pd.DataFrame(out, columns=_EMPTY.columns) if out else _EMPTY
+    """Run the sequential matcher for every unit that hashed into one bucket; one row per credit."""
+    unit = ["cluster", "seller"]
+    credits = credits.sort_values([*unit, "doc_entry", "line_num"], ignore_index=True)
+    lines = lines.sort_values([*unit, "slp_code", "days", "doc_entry", "line_num"], ignore_index=True)
+    left = _micros(lines)
+    starts = {key: (rows[0], rows[-1] + 1) for key, rows in lines.groupby(unit, dropna=False, sort=False).indices.items()}
+    starts = {(c, None if pd.isna(s) else s): span for (c, s), span in starts.items()}
+    optional = lambda column: [None if pd.isna(x) else x for x in column]
+    taken = zip(credits["cluster"], optional(credits["seller"]), credits["doc_entry"], credits["line_num"], optional(credits["slp_code"]),
+                credits["days"], _micros(credits).tolist(), credits["price"])
+    out = []
+    for key, own in groupby(taken, lambda r: r[:2]):
+        begin, end = starts.get(key, (0, 0))
+        for entry, line, found, outcome in _match_unit((r[2:] for r in own), lines.iloc[begin:end], left[begin:end]):
+            out.append((entry, line, -1 if found is None else begin + found, outcome))
+    result = pd.DataFrame(out, columns=["credit_entry", "credit_line", "_at", "outcome"])
+    invoice = lines.reindex(result["_at"]).reset_index(drop=True)  # nulls where no line was found
+    for name, source in [("inv_entry", "doc_entry"), ("inv_line", "line_num"), ("inv_doc_num", "doc_num"), ("inv_days", "days")]:
+        result[name] = invoice[source].astype("Int64")
+    return result[_RESULT]
 
 
-def match_buckets(spark_conf_partitions: int) -> int:
-    """Buckets the clusters are hashed into: a few per shuffle partition."""
-    return max(1, 4 * spark_conf_partitions)
+_RESULT = ["credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num", "inv_days", "outcome"]
 
 
 def match_credits(invoices: DataFrame, invoice_lines: DataFrame, credit_notes: DataFrame,
-                  credit_lines: DataFrame, buckets: int | None = None) -> DataFrame:
+                  credit_lines: DataFrame, credits_at_once: int = CREDITS_AT_ONCE) -> DataFrame:
     """One row per credit line with a header: the invoice line it reverses, or nulls.
 
     Columns: credit_entry, credit_line, inv_entry, inv_line, inv_doc_num,
     inv_doc_date, outcome ('skipped', 'no_candidate', 'too_little_left',
-    'matched_prior', 'matched_later').
+    'matched_prior', 'matched_later'). A Python call takes about
+    ``credits_at_once`` credits, whatever the size of the table.
     """
     credits = credit_side(credit_notes, credit_lines)
     keyed = F.col("card_code").isNotNull() & F.col("item_code").isNotNull() & F.col("doc_cur").isNotNull()
-    active = credits.where(F.col("eligible") & keyed)
-    skipped = credits.where(~F.col("eligible")).select(
-        F.col("doc_entry").alias("credit_entry"), F.col("line_num").alias("credit_line"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("inv_entry", "long"), ("inv_line", "int"), ("inv_doc_num", "long"), ("inv_days", "int")]],
-        F.lit("skipped").alias("outcome"))
-    unkeyed = credits.where(F.col("eligible") & ~keyed).select(
+    settled = credits.where(~(F.col("eligible") & keyed)).select(
         F.col("doc_entry").alias("credit_entry"), F.col("line_num").alias("credit_line"),
         *[F.lit(None).cast(t).alias(c) for c, t in
           [("inv_entry", "long"), ("inv_line", "int"), ("inv_doc_num", "long"), ("inv_days", "int")]],
-        F.lit("no_candidate").alias("outcome"))
-    lines = (invoice_side(invoices, invoice_lines)
-             .where(keyed & (F.col("quantity") > F.lit(MIN_QUANTITY)) & F.col("price").isNotNull())
-             .join(active.select(*GROUP_KEYS).distinct(), GROUP_KEYS, "left_semi"))
-    tagged_credits, tagged_lines = price_clusters(active, lines)
-    cols_c = tagged_credits.select(*GROUP_KEYS, F.col("credit_cluster").alias("cluster"), "doc_entry", "line_num", "slp_code",
-                                   _days("doc_date").alias("days"), _micro("quantity").alias("qty"), "price")
-    cols_l = tagged_lines.select(*GROUP_KEYS, F.col("line_cluster").alias("cluster"), "doc_entry", "line_num", "slp_code", "doc_num",
-                                 _days("doc_date").alias("days"), _micro("quantity").alias("qty"), "price")
-    if buckets is None:
-        buckets = match_buckets(int(credits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bucket = F.pmod(F.xxhash64(*_CLUSTER_KEYS), F.lit(buckets)).alias("_bucket")
-    matched = (cols_c.select("*", bucket).groupBy("_bucket")
-               .cogroup(cols_l.select("*", bucket).groupBy("_bucket"))
-               .applyInPandas(lambda c, l: _match_bucket(c.drop(columns="_bucket"), l.drop(columns="_bucket")),
-                              MATCH_SCHEMA))
-    out = matched.unionByName(skipped).unionByName(unkeyed)
-    return out.select("credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num",
-                      F.date_add(F.lit(_EPOCH).cast("date"), F.col("inv_days")).alias("inv_doc_date"),
-                      "outcome")
+        F.when(F.col("eligible"), F.lit("no_candidate")).otherwise(F.lit("skipped")).alias("outcome"))
+    # Stored once: the lines are chosen by these credits and then matched to them.
+    active = cut_lineage(price_clusters(credits.where(F.col("eligible") & keyed)))
+    lines = lines_in_reach(active, invoice_side(invoices, invoice_lines).where(
+        keyed & (F.col("quantity") > F.lit(MIN_QUANTITY)) & F.col("price").isNotNull()))
+    buckets = active.count() // credits_at_once + 1
+
+    def unit(rows: DataFrame, *more: str) -> DataFrame:
+        whole = F.floor("quantity")
+        return rows.select("cluster", "seller", "doc_entry", "line_num", "slp_code", _days("doc_date").alias("days"), "price",
+                           whole.cast("long").alias("units"), ((F.col("quantity") - whole) * _MICRO).cast("int").alias("micros"), *more,
+                           F.pmod(F.xxhash64("cluster", "seller"), F.lit(buckets)).alias("_bucket")).groupBy("_bucket")
+
+    matched = unit(active).cogroup(unit(lines, "doc_num")).applyInPandas(_match_bucket, MATCH_SCHEMA)
+    return matched.unionByName(settled).select(
+        "credit_entry", "credit_line", "inv_entry", "inv_line", "inv_doc_num",
+        F.date_add(F.lit(_EPOCH).cast("date"), F.col("inv_days")).alias("inv_doc_date"), "outcome")
 
 
 def apply_matches(credit_lines: DataFrame, matches: DataFrame) -> DataFrame:
@@ -227,26 +232,18 @@ def rank_candidates(invoices: DataFrame, invoice_lines: DataFrame, credit_notes:
     """Every candidate invoice line of each eligible credit, in the order the matcher tries them.
 
     Remaining quantities are ignored. Pairs are formed by an equi-join on
-    (customer, item, currency, price bucket): buckets are 1e-4 wide below a
-    price of 1 and 1e-4 wide in log scale above it, so a credit's band spans
-    only a handful of buckets and no join emits every pair of a large group.
+    (customer, item, currency, price bucket), never from all pairs of a group.
     """
     credits = credit_side(credit_notes, credit_lines).where("eligible")
     lines = invoice_side(invoices, invoice_lines).where(
         (F.col("quantity") > F.lit(MIN_QUANTITY)) & F.col("price").isNotNull())
-
-    def bucket(x):
-        return F.when(x < 1, F.floor(x / F.lit(PRICE_TOLERANCE))).otherwise(
-            F.lit(int(1 / PRICE_TOLERANCE)) + F.floor(F.log(x) / F.lit(float(np.log1p(PRICE_TOLERANCE)))))
-
     tol = _tolerance(F.col("price"))
-    spread = (credits.withColumn("_b", F.explode(F.sequence(
-        bucket(F.col("price") - tol * F.lit(1 + 1e-9)).cast("long"),
-        bucket(F.col("price") + tol * F.lit(1 + 1e-9)).cast("long")))))
+    spread = credits.withColumn("_b", F.explode(F.sequence(
+        _price_bucket(F.col("price") - tol * F.lit(1 + 1e-9)), _price_bucket(F.col("price") + tol * F.lit(1 + 1e-9)))))
     inv = lines.select(*[F.col(k) for k in GROUP_KEYS], F.col("slp_code").alias("inv_slp"),
                        F.col("doc_entry").alias("inv_entry"), F.col("line_num").alias("inv_line"),
                        F.col("doc_date").alias("inv_doc_date"), F.col("price").alias("inv_price"),
-                       bucket(F.col("price")).cast("long").alias("_b"))
+                       _price_bucket(F.col("price")).alias("_b"))
     pairs = spread.join(inv, [*GROUP_KEYS, "_b"]).where(
         (F.col("slp_code").isNull() | (F.col("slp_code") == F.col("inv_slp")))
         & (F.abs(F.col("inv_price") - F.col("price")) <= tol))

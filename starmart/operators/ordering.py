@@ -24,9 +24,32 @@ def _before(value: str) -> Column:
     return F.coalesce(F.sum(value).over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def in_order(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """``df`` stored in the total order ``order``, ready for :func:`max_before`."""
+    return _stored(df.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def max_before(rows: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among earlier rows of equal ``keys`` (not null), or null.
+
+    ``rows`` come from :func:`in_order`, ordered by ``keys`` first. A group may
+    spread over many partitions: each works out its own maxima, and one row per
+    partition tells the next ones what came before.
+    """
+    earlier = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_here", F.max(value).over(earlier))
+    # Only the last group of a partition can go on in the next one.
+    ends = rows.groupBy("_pid").agg(F.max_by(F.struct(*keys), "_mid").alias("_group"),
+                                    F.max_by(F.greatest("_here", value), "_mid").alias("_top"))
+    carried = ends.select(F.lead("_pid").over(Window.orderBy("_pid")).alias("_pid"), "_group.*",
+                          F.max("_top").over(Window.partitionBy("_group").orderBy("_pid")).alias("_carried"))
+    return (rows.join(F.broadcast(carried), ["_pid", *keys], "left")
+            .withColumn(out, F.greatest("_here", "_carried")).drop("_here", "_carried"))
+
+
 def number_rows(df: DataFrame, order: list[Column | str], out: str) -> DataFrame:
     """Add ``out``: 1, 2, ... in the total order ``order``, each number exactly once."""
-    ranged = _stored(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranged = in_order(df, order)
     parts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     parts = parts.select("_pid", "_first", _before("_n").alias("_offset"))
     # parts has one row per partition: a bounded broadcast.
@@ -37,7 +60,7 @@ def number_rows(df: DataFrame, order: list[Column | str], out: str) -> DataFrame
 
 def running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
     """Add ``out``: the running sum of ``value`` in the total order ``order`` over the whole table."""
-    ranged = _stored(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranged = in_order(df, order)
     parts = ranged.groupBy("_pid").agg(F.sum(value).alias("_part"))
     parts = parts.select("_pid", _before("_part").alias("_offset"))
     local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
