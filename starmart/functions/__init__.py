@@ -5,15 +5,15 @@ from starmart.functions.dates import (
     calendar_columns, date_key, date_from_key, month_start, parse_rate_date, shift_years,
 )
 from starmart.functions.money import (
-    currency_code, round6, times_rate, exact_product, exact_product_rate, split_by_currency, unit_price,
+    currency_code, round6, times_rate, sale_totals, split_by_currency, unit_price,
     sum_or_zero,
 )
 from starmart.functions.text import normalize_key, strip_text
-from starmart.functions.numbers import parse_decimal, parse_whole
+from starmart.functions.numbers import parse_decimal, parse_whole, plain_number
 
 __all__ = [
     "calendar_columns", "date_key", "date_from_key", "month_start", "parse_rate_date",
-    "shift_years", "currency_code", "round6", "times_rate", "exact_product", "exact_product_rate",
+    "shift_years", "currency_code", "round6", "times_rate", "sale_totals",
     "split_by_currency", "unit_price", "sum_or_zero", "normalize_key", "strip_text",
-    "parse_decimal", "parse_whole",
+    "parse_decimal", "parse_whole", "plain_number",
 ]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Decimal, localcontext
+from math import prod
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.text import normalize_key
 from starmart.schemas import CURRENCY_ALIASES
@@ -41,40 +44,48 @@ def times_rate(amount: Column | str, rate: Column | str) -> Column:
     return (whole + (amount * fraction).cast("decimal(22,6)")).try_cast("decimal(21,6)")
 
 
-EXACT = "decimal(37,21)"  # two of these add up without rounding
+# Up to so many digits before and after the point, quantity x price x rate fits a decimal without rounding.
+SHORT_QUANTITY, SHORT_PRICE, SHORT_RATE = (8, 4), (8, 6), (5, 6)
 
 
-def _parts(x: Column, digits: int, places: int) -> tuple[Column, Column]:
-    """Whole part and fraction of ``x``, which has ``digits`` and ``places`` of them; both keep its sign."""
-    fraction = (x % F.lit(1)).cast(f"decimal({places},{places})")
-    return (x - fraction).cast(f"decimal({digits},0)"), fraction
+def _fits(text: Column, digits: tuple[int, int]) -> Column:
+    return text.rlike(rf"^[+-]?[0-9]{{0,{digits[0]}}}(\.[0-9]{{0,{digits[1]}}})?$")
 
 
-def _exact_sum(*terms: Column) -> Column:
-    total, *rest = [x.try_cast(EXACT) for x in terms]
-    for x in rest:
-        total = (total + x).try_cast(EXACT)
-    return total
+def _short(value: Column, digits: tuple[int, int]) -> Column:
+    return value.try_cast(f"decimal({sum(digits)},{digits[1]})")
 
 
-def exact_product(quantity: Column | str, price: Column | str) -> Column:
-    """quantity (15 digits, 9 places) x price (15 digits, 12 places), exact; null where it reaches 10^16.
+@F.pandas_udf(T.StructType([T.StructField(c, T.DecimalType(38, 6)) for c in ("usd", "crc")]))
+def _long_totals(quantity: pd.Series, price: pd.Series, rate: pd.Series) -> pd.DataFrame:
+    """Exact totals of numbers of any length, rounded once; a total beyond the type is as large as the type holds."""
+    largest = Decimal("9" * 32)
 
-    A single product would have too many digits, and Spark would round it, so
-    whole parts and fractions are multiplied apart.
+    def total(*factors: Decimal | str | None) -> Decimal | None:
+        if any(x is None for x in factors):
+            return None
+        with localcontext(prec=sum(len(str(x)) for x in factors) + 10, rounding=ROUND_HALF_UP, Emax=MAX_EMAX, Emin=MIN_EMIN):
+            product = prod(map(Decimal, factors))
+            return max(-largest, min(largest, product)).quantize(Decimal("0.000001"))
+
+    return pd.DataFrame({"usd": list(map(total, quantity, price)), "crc": list(map(total, quantity, price, rate))}, dtype=object)
+
+
+def sale_totals(sales: DataFrame, quantity: str, price: str, rate: str) -> DataFrame:
+    """Add ``total_usd``, quantity x price, and ``total_crc``, that times the rate, as decimal(38,6).
+
+    Quantity and price are plain numbers written as text, of any length. Both
+    totals are exact before one half-up rounding. Nearly all numbers are short
+    and need one multiplication; only the others are sent to Python.
     """
-    q, qf = _parts(_c(quantity).try_cast("decimal(24,9)"), 15, 9)
-    p, pf = _parts(_c(price).try_cast("decimal(27,12)"), 15, 12)
-    return _exact_sum(q * p, q * pf, qf * p, qf * pf)
-
-
-def exact_product_rate(x: Column, rate: Column) -> Column:
-    """An exact product times a rate of 6 places, rounded once, half-up, to 6 places; null where it reaches 10^16."""
-    a, af = _parts(x, 16, 21)
-    r, rf = _parts(rate.cast("decimal(18,6)"), 12, 6)
-    most = _exact_sum(a * r, a * rf, af * r)
-    rest = (most % F.lit(Decimal("0.000001"))).cast("decimal(21,21)")
-    return (most - rest).cast("decimal(22,6)") + (rest + af * rf).cast("decimal(8,6)")
+    long = ~(_fits(F.col(quantity), SHORT_QUANTITY) & _fits(F.col(price), SHORT_PRICE)
+             & F.coalesce(F.abs(rate) < 10 ** SHORT_RATE[0], F.lit(True)))
+    exact = _long_totals(*[F.when(long, F.col(c)) for c in (quantity, price, rate)])
+    usd = _short(F.col(quantity), SHORT_QUANTITY) * _short(F.col(price), SHORT_PRICE)
+    return (sales.withColumn("_exact", exact).withColumn("_usd", F.when(~long, usd))
+            .withColumn("total_usd", F.coalesce(F.col("_usd").cast("decimal(38,6)"), "_exact.usd"))
+            .withColumn("total_crc", F.coalesce((F.col("_usd") * _short(F.col(rate), SHORT_RATE)).cast("decimal(38,6)"), "_exact.crc"))
+            .drop("_exact", "_usd"))
 
 
 def split_by_currency(amount: Column | str, code: Column | str) -> tuple[Column, Column]:

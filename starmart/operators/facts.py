@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions import (
-    currency_code, date_key, exact_product, exact_product_rate, month_start, normalize_key, parse_decimal,
-    parse_whole, split_by_currency,
+    currency_code, date_key, month_start, normalize_key, parse_whole, plain_number, sale_totals, split_by_currency,
 )
 
 ERP_FACT_COLUMNS = ["date_key", "customer_code", "item_code", "salesperson_code", "currency",
@@ -91,8 +88,8 @@ def unknown_products(rows: DataFrame, product: DataFrame, items: DataFrame) -> D
 
 
 def narrow(rows: DataFrame) -> DataFrame:
-    """Rows with the stored type in every column that the fact table has too."""
-    return rows.select(*[F.col(c).try_cast(S.FACT_SALES[c].dataType).alias(c) if c in S.FACT_SALES.names else F.col(c)
+    """Rows with the stored type in every column that the fact table has too. Fails at a value that does not fit."""
+    return rows.select(*[F.col(c).cast(S.FACT_SALES[c].dataType).alias(c) if c in S.FACT_SALES.names else F.col(c)
                          for c in rows.columns])
 
 
@@ -134,14 +131,13 @@ def month_sales(parsed: DataFrame) -> DataFrame:
     """One row per ventas element of accepted months, parsed, with ``reject`` set when unusable.
 
     item_code: item stripped and upper-cased (null or blank rejects the element);
-    quantity and price: plain decimal text with '.' and an optional sign
-    (anything else rejects the element).
+    qty and price: plain decimal text with '.' and an optional sign, kept with all
+    its digits (anything else rejects the element).
     """
     months = accepted_months(parsed)
     sales = months.select("year", "month", "date", F.posexplode("ventas").alias("pos", "sale"))
     item = normalize_key("sale.item")
-    qty = parse_decimal("sale.cantidad", 38, 9)
-    price = parse_decimal("sale.precio", 38, 12)
+    qty, price = plain_number("sale.cantidad"), plain_number("sale.precio")
     reject = (F.when(item.isNull(), F.lit("missing_item"))
               .when(qty.isNull(), F.lit("bad_quantity"))
               .when(price.isNull(), F.lit("bad_price")))
@@ -166,26 +162,17 @@ def json_fact_rows(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     total_usd = quantity x price and total_crc = quantity x price x the rate of
     the month's first day, both exact before one half-up rounding to 6 places;
     total_crc is null when that day's rate is null, 0 or absent. Values too large
-    to store are estimates, which the range check finds.
+    to store stay too large here, so that the range check finds them.
     """
-    def large(*factors) -> Column:
-        product = reduce(Column.__mul__, [x.cast("double") for x in factors])
-        return F.greatest(F.least(product, F.lit(1e30)), F.lit(-1e30)).cast("decimal(38,6)")
-
     good = sales.where(F.col("reject").isNull())
     # One calendar row per day: a bounded broadcast.
-    rates = F.broadcast(calendar.select(F.col("date"), F.col("tc_usd_crc").alias("rate")))
-    joined = good.join(rates, "date", "left")
-    qty, price = F.col("qty"), F.col("price")
-    usd_exact = exact_product(qty, price)
-    rate = F.when(F.col("rate") != 0, F.col("rate"))
-    return joined.select(
+    rates = F.broadcast(calendar.select("date", F.when(F.col("tc_usd_crc") != 0, F.col("tc_usd_crc")).alias("rate")))
+    valued = sale_totals(good.join(rates, "date", "left"), "qty", "price", "rate")
+    largest = F.lit("9" * 32).cast("decimal(38,6)")
+    return valued.select(
         date_key("date").alias("date_key"),
         "item_code",
-        qty.cast("decimal(38,6)").alias("quantity"),
-        F.coalesce(usd_exact.cast("decimal(38,6)"), large(qty, price)).alias("total_usd"),
-        F.when(rate.isNotNull(), F.coalesce(exact_product_rate(usd_exact, rate).cast("decimal(38,6)"),
-                                            large(qty, price, rate))).alias("total_crc"),
+        F.coalesce(F.col("qty").try_cast("decimal(38,6)"), largest).alias("quantity"), "total_usd", "total_crc",
         F.format_string("%04d-%02d-%s", F.col("year"), F.col("month"), F.col("item_code")).alias("source_doc_id"),
     )
 

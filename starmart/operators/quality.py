@@ -15,6 +15,7 @@ JSON_REQUIRED = ERP_REQUIRED + ["total_usd", "idCurrency"]
 ID_COLUMNS = ["idDate", "idCustomer", "idProduct", "idSalesperson", "idWarehouse", "idCurrency"]
 MEASURES = ["quantity", "total_usd", "total_crc"]
 DECIMAL_LIMIT = 10 ** 15        # decimal(21,6) holds 15 integer digits
+RULES = [*[f"{c}_null" for c in JSON_REQUIRED], "id_out_of_range", "decimal_overflow"]  # what rejected_rows finds
 
 
 def _stack(agg_row: DataFrame, names: list[str], label: str, value: str, extra: dict | None = None) -> DataFrame:

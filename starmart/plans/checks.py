@@ -10,22 +10,20 @@ from starmart.functions import normalize_key, strip_text
 from starmart.operators import calendar as cal
 from starmart.operators import dimensions as dims
 from starmart.operators import quality
-from starmart.plans import model
-from starmart.sources import read_erp, read_rate_lines
+from starmart.plans import model, warehouse
+from starmart.sources import read_erp, read_month_table, read_rate_lines
 
 
-def _candidate_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, model.Build]:
-    """ERP and JSON fact rows with ids, as a full build would write them (before checks)."""
-    build = model.fresh_build(spark, folder)
-    erp = build.stages["erp"].extras["candidates"]
-    js = build.stages["json"].extras["candidates"]
-    return erp, js, build
+def _candidate_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, model.Tables]:
+    """ERP and JSON fact rows with ids, as a load would write them (before checks), and the warehouse's tables."""
+    t = warehouse.shared_warehouse(spark, folder).tables()
+    erp = model.load_erp_facts(t, read_erp(spark, folder)).extras["candidates"]
+    return erp, model.load_json_facts(t, read_month_table(spark, folder)).extras["candidates"], t
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls in the columns each fact source and dimension must fill."""
-    erp, js, build = _candidate_facts(spark, folder)
-    t = build.tables
+    erp, js, t = _candidate_facts(spark, folder)
     parts = [
         quality.null_counts(erp, "fact_erp", quality.ERP_REQUIRED),
         quality.null_counts(js, "fact_json", quality.JSON_REQUIRED),
@@ -81,7 +79,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     One pass over the fact table: each id is looked up in its dimension (a left
     join adding a found flag), and one aggregate counts the misses.
     """
-    t = model.fresh_build(spark, folder).tables
+    t = warehouse.shared_warehouse(spark, folder).tables()
     dims_by_col = {"idDate": t.calendar, "idCustomer": t.customer, "idProduct": t.product,
                    "idSalesperson": t.salesperson, "idWarehouse": t.warehouse, "idCurrency": t.currency}
     fact = t.fact.select(*dims_by_col)
@@ -98,20 +96,20 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(quality._stack(cust, ["customer.idCountry"], "column", "orphans")))
 
 
-def _text_tables(build: model.Build) -> dict[str, DataFrame]:
-    t = build.tables
+def _text_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = warehouse.shared_warehouse(spark, folder).tables()
     return {"country": t.country, "customer": t.customer, "product": t.product, "salesperson": t.salesperson,
             "warehouse": t.warehouse, "currency": t.currency, "calendar": t.calendar, "fact": t.fact}
 
 
 def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse text values longer than their declared width (in code points)."""
-    return quality.text_length_violations(_text_tables(model.fresh_build(spark, folder)))
+    return quality.text_length_violations(_text_tables(spark, folder))
 
 
 def violation_samples(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Up to ``n`` offending values per failed length or uniqueness check, smallest first."""
-    long_vals = quality.long_values(_text_tables(model.fresh_build(spark, folder))).select(
+    long_vals = quality.long_values(_text_tables(spark, folder)).select(
         F.lit("length").alias("check"), F.concat_ws(".", "table", "column").alias("column"), "value")
     repeated = check_unique(spark, folder).select(
         F.lit("unique").alias("check"), F.concat_ws(".", "source", "key").alias("column"), "value")

@@ -13,7 +13,8 @@ from starmart import schemas as S
 from starmart.functions import date_key
 from starmart.operators import calendar as cal
 from starmart.operators import currency, dimensions as dims, facts
-from starmart.plans import model
+from starmart.plans import model, warehouse
+from starmart.session import scratch_path
 from starmart.sources import read_erp, read_month_table, read_rate_lines
 from starmart.sources.erp import read_table
 
@@ -96,11 +97,6 @@ def erp_sales_fact_from_extract(spark: SparkSession, folder: str, erp) -> DataFr
     return _erp_stage(spark, folder, erp).extras["coded"].select(*facts.ERP_FACT_COLUMNS)
 
 
-def _json_stage(spark: SparkSession, folder: str) -> model.StageResult:
-    build = model.fresh_build(spark, folder, skip_fx=False)
-    return build.stages["json"]
-
-
 def json_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly USD summaries as fact rows valued in CRC at the rate of the month's first day."""
     t = model.load_rates(model.reset(spark), read_rate_lines(spark, folder)).tables
@@ -120,12 +116,6 @@ def json_new_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------- valuation in CRC
-def _pre_backfill(spark: SparkSession, folder: str) -> model.Tables:
-    """Fact and calendar as the two fact loads leave them, before the backfill."""
-    build = model.fresh_build(spark, folder)
-    return build.stages["json"].tables
-
-
 def _fact_view(fact: DataFrame) -> DataFrame:
     return fact.select("source_system", "source_doc_id", F.col("idDate").alias("date_key"), "quantity",
                        "total_usd", "total_crc", *[c for c in fact.columns if c.startswith("id") and c != "idDate"])
@@ -133,21 +123,21 @@ def _fact_view(fact: DataFrame) -> DataFrame:
 
 def pending_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows the CRC backfill would convert, with the rate it would use."""
-    t = _pre_backfill(spark, folder)
+    t = warehouse.shared_warehouse(spark, folder).tables("json")  # before the backfill
     pending = currency.pending_conversions(_fact_view(t.fact), t.calendar)
     return pending.select("source_system", "source_doc_id", "date_key", "total_usd", "rate")
 
 
 def backfill_crc(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row after the backfill, flagged when it was converted."""
-    t = _pre_backfill(spark, folder)
+    t = warehouse.shared_warehouse(spark, folder).tables("json")  # before the backfill
     flagged = currency.backfill_crc(_fact_view(t.fact), t.calendar)
     return flagged.select("source_system", "source_doc_id", "date_key", "total_usd", "total_crc", "converted")
 
 
 def warehouse_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows as a reset-and-full build leaves them (ids included)."""
-    return _fact_view(model.fresh_build(spark, folder).tables.fact)
+    return _fact_view(warehouse.shared_warehouse(spark, folder).tables().fact)
 
 
 def fact_sales_crc(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +145,7 @@ def fact_sales_crc(spark: SparkSession, folder: str) -> DataFrame:
 
     The session can then also query it by the name ``FACT_SALES_CRC``.
     """
-    t = model.fresh_build(spark, folder).tables
+    t = warehouse.shared_warehouse(spark, folder).tables()
     view = currency.fact_sales_crc(_fact_view(t.fact), t.calendar)
     view = view.select("source_system", "source_doc_id", "date_key", "quantity", "total_usd", "total_crc",
                        "total_crc_final")
@@ -165,11 +155,8 @@ def fact_sales_crc(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The counts one reset-and-full build produces."""
-    build = model.fresh_build(spark, folder)
-    wanted = ["rows_before_netting", "net_rows", "unmatched_credits", "erp_rows_written", "json_rows_written",
-              "json_rows_rejected", "calendar_inserted", "calendar_updated", "calendar_added_by_json",
-              "crc_converted"]
-    return build.metrics().where(F.col("metric").isin(wanted)).select("metric", F.col("value").cast("long"))
+    counts = warehouse.build_from_folder(spark, scratch_path(spark, "warehouse"), folder).counts()
+    return spark.createDataFrame(sorted(counts.items()), "metric string, value long")
 
 
 # DuckDB SQL over the input tables stating what salesperson_dimension returns.

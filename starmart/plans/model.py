@@ -1,26 +1,24 @@
 """The warehouse as a set of lazy DataFrames, and the load stages as pure functions.
 
 Each stage takes the current tables and the stage's input and returns the new
-tables (plus what it counted). ``plans.warehouse`` persists the same stages;
-reports use :func:`fresh_build` to see the warehouse a reset-and-load leaves
-without writing anything.
+tables. ``plans.warehouse`` writes what the stages return. Rows are counted on
+their way into the written tables, so nothing is computed twice for a count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions import normalize_key
 from starmart.operators import calendar as cal
 from starmart.operators import dimensions as dims
-from starmart.operators import facts, matching, netting, quality
+from starmart.operators import facts, matching, netting
 from starmart.operators.currency import backfill_crc
-from starmart.session import cut_lineage
-from starmart.sources import ErpExtract, read_erp, read_month_table, read_rate_lines
+from starmart.sources import ErpExtract
 
 
 @dataclass(frozen=True)
@@ -45,12 +43,20 @@ class Tables:
 
 @dataclass
 class StageResult:
+    """New tables, side results, and counts that are known once the tables have been written."""
+
     tables: Tables
-    metrics: list[DataFrame] = field(default_factory=list)
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    observed: list[Observation] = field(default_factory=list)
 
+    def counting(self, rows: DataFrame, **counts: Column) -> DataFrame:
+        """``rows``, counted when they are first computed."""
+        self.observed.append(Observation())
+        return rows.observe(self.observed[-1], *[value.alias(name) for name, value in counts.items()])
 
-FACT_COLUMNS = [f.name for f in S.FACT_SALES.fields if f.name != "id"]
+    def counts(self) -> dict[str, int]:
+        """All counts. Call it after the tables were written; it would wait for that forever."""
+        return {name: int(value or 0) for o in self.observed for name, value in o.get.items()}
 
 
 def reset(spark: SparkSession) -> Tables:
@@ -63,16 +69,11 @@ def reset(spark: SparkSession) -> Tables:
     )
 
 
-def _metric(spark_df: DataFrame, name: str) -> DataFrame:
-    return spark_df.agg(F.count("*").cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 # ------------------------------------------------------------------- rates
 def load_rates(t: Tables, rate_lines: DataFrame) -> StageResult:
     incoming = cal.rates_to_calendar(rate_lines)
-    changes = cal.calendar_changes(t.calendar, incoming)
-    return StageResult(replace(t, calendar=cal.upsert_calendar(t.calendar, incoming)), [changes],
-                       {"incoming": incoming})
+    return StageResult(replace(t, calendar=cal.upsert_calendar(t.calendar, incoming)),
+                       {"incoming": incoming, "changes": cal.calendar_changes(t.calendar, incoming)})
 
 
 # -------------------------------------------------------------- dimensions
@@ -92,54 +93,41 @@ def load_dimensions(t: Tables, erp: ErpExtract, brand_source: str = "name") -> S
     new = replace(t, country=country, salesperson=salesperson, product=product, customer=customer,
                   warehouse=warehouse)
     counts = dims.dimension_counts(t.dimensions(), new.dimensions())
-    return StageResult(new, [], {"counts": counts, "dropped_products": dropped})
+    return StageResult(new, {"counts": counts, "dropped_products": dropped})
 
 
 # --------------------------------------------------------------- ERP facts
-def erp_net(erp: ErpExtract, shared_entries: bool = False) -> StageResult | tuple:
-    """Document rows and net rows of the extract; credits are matched first when unlinked."""
+def erp_net(erp: ErpExtract, shared_entries: bool = False, stage: StageResult | None = None) -> DataFrame:
+    """Net rows of the extract; credits are matched first when unlinked. ``stage`` gets the counts."""
+    count = stage.counting if stage else lambda rows, **_: rows
     credit_lines = erp.credit_lines
-    unmatched = None
     if not erp.credit_links:
-        result = matching.match_credits(erp.invoices, erp.invoice_lines, erp.credit_notes, credit_lines)
+        result = count(matching.match_credits(erp.invoices, erp.invoice_lines, erp.credit_notes, credit_lines),
+                       unmatched_credits=F.count_if(F.col("inv_entry").isNull()))
         credit_lines = matching.apply_matches(credit_lines, result)
-        unmatched = result.where(F.col("inv_entry").isNull())
-    rows = netting.document_rows(erp.invoices, erp.invoice_lines, erp.credit_notes, credit_lines,
-                                 shared_entries)
-    net = netting.drop_zero_net(netting.net_lines(rows))
-    if "whs_code" in erp.invoices.columns:
-        net = netting.with_warehouse(net, erp.invoices)
-    return rows, net, unmatched
-
-
-def _storable(rows: DataFrame) -> DataFrame:
-    return facts.narrow(rows.where(quality.storable(rows.columns)))
+    rows = netting.document_rows(erp.invoices, erp.invoice_lines, erp.credit_notes, credit_lines, shared_entries)
+    net = netting.drop_zero_net(netting.net_lines(count(rows, rows_before_netting=F.count(F.lit(1)))))
+    net = count(net, net_rows=F.count(F.lit(1)))
+    return netting.with_warehouse(net, erp.invoices) if "whs_code" in erp.invoices.columns else net
 
 
 def load_erp_facts(t: Tables, erp: ErpExtract, shared_entries: bool = False,
                    unknown_product: str = "fallback") -> StageResult:
-    """Replace the ERP share of the facts.
+    """The new ERP facts, as ``candidates``: rows before they are checked and narrowed.
 
-    ``candidates`` are the new rows before they are narrowed; the fact table gets
-    those that fit. ``unknown_product='reject'`` takes rows whose item is no
-    product out and returns them as ``unknown_products``.
+    ``unknown_product='reject'`` takes rows whose item is no product out and
+    returns them as ``unknown_products``.
     """
-    rows, net, unmatched = erp_net(erp, shared_entries)
-    coded = facts.erp_fact_rows(net)
-    unknown = facts.unknown_products(coded, t.product, erp.products)
+    stage = StageResult(t)
+    coded = facts.erp_fact_rows(erp_net(erp, shared_entries, stage))
     loaded = coded
     if unknown_product == "reject":
         loaded = coded.join(t.product.select(normalize_key("itemCode").alias("item_code")).distinct(), "item_code", "left_semi")
-    candidates = facts.fact_candidates(facts.lookup_ids(loaded, t.customer, t.product, t.salesperson, t.currency, t.warehouse))
-    fact_rows = _storable(candidates)
-    kept = t.fact.where(F.col("source_system") != S.SOURCE_ERP)
-    metrics = [netting.netting_counts(rows, net), _metric(fact_rows, "erp_rows_written")]
-    if unmatched is not None:
-        metrics.append(_metric(unmatched, "unmatched_credits"))
-    else:
-        metrics.append(rows.sparkSession.createDataFrame([("unmatched_credits", 0)], "metric string, value long"))
-    return StageResult(replace(t, fact=kept.unionByName(fact_rows.select(*FACT_COLUMNS))), metrics,
-                       {"coded": _storable(coded), "candidates": candidates, "unknown_products": _storable(unknown)})
+    stage.extras = {
+        "coded": facts.narrow(coded),
+        "candidates": facts.fact_candidates(facts.lookup_ids(loaded, t.customer, t.product, t.salesperson, t.currency, t.warehouse)),
+        "unknown_products": facts.narrow(facts.unknown_products(coded, t.product, erp.products))}
+    return stage
 
 
 # -------------------------------------------------------------- JSON facts
@@ -156,6 +144,7 @@ def json_members(t: Tables, months: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_json_facts(t: Tables, months: DataFrame) -> StageResult:
+    """The new JSON facts, as ``candidates``, and the members and dates they need in the other tables."""
     spark = months.sparkSession
     m = json_members(t, months)
     customer, _ = dims.insert_new(t.customer, dims.json_customer_member(spark), dims.CUSTOMER)
@@ -164,70 +153,17 @@ def load_json_facts(t: Tables, months: DataFrame) -> StageResult:
                                         F.col("item_code").alias("name"), F.lit(S.JSON_BRAND).alias("brand"))
     product, _ = dims.insert_new(t.product, products_in, dims.PRODUCT)
     added_days = cal.calendar_rows(m["new_dates"].select("date", F.lit(None).cast(S.RATE).alias("rate")))
-    calendar = t.calendar.unionByName(added_days)
-    rows = facts.json_fact_rows(m["sales"], calendar)
-    candidates = facts.fact_candidates(facts.json_fact_with_ids(rows, product, customer, currency))
-    fact_rows = _storable(candidates)
-    rejects = facts.json_rejects(m["parsed"], m["sales"])
-    kept = t.fact.where(F.col("source_system") != S.SOURCE_JSON)
-    new = replace(t, customer=customer, currency=currency, product=product, calendar=calendar,
-                  fact=kept.unionByName(fact_rows.select(*FACT_COLUMNS)))
-    metrics = [_metric(fact_rows, "json_rows_written"), _metric(rejects, "json_rows_rejected"),
-               _metric(added_days, "calendar_added_by_json")]
-    return StageResult(new, metrics, {"rows": _storable(rows), "candidates": candidates, "rejects": rejects, **m})
+    stage = StageResult(replace(t, customer=customer, currency=currency, product=product))
+    calendar = t.calendar.unionByName(stage.counting(added_days, calendar_added_by_json=F.count(F.lit(1))))
+    stage.tables = replace(stage.tables, calendar=calendar)
+    rows = facts.json_fact_rows(m["sales"], t.calendar)
+    rejects = stage.counting(facts.json_rejects(m["parsed"], m["sales"]), json_rows_rejected=F.count(F.lit(1)))
+    stage.extras = {"rows": facts.narrow(rows), "rejects": rejects, **m,
+                    "candidates": facts.fact_candidates(facts.json_fact_with_ids(rows, product, customer, currency))}
+    return stage
 
 
 # ---------------------------------------------------------------- backfill
-def backfill(t: Tables) -> StageResult:
-    filled = backfill_crc(t.fact.withColumnRenamed("idDate", "date_key"), t.calendar)
-    filled = filled.withColumnRenamed("date_key", "idDate")
-    converted = filled.where("converted")
-    return StageResult(replace(t, fact=filled.drop("converted").select(*FACT_COLUMNS)),
-                       [_metric(converted, "crc_converted")], {"flagged": filled})
-
-
-# ------------------------------------------------------------- whole build
-@dataclass
-class Build:
-    tables: Tables
-    stages: dict[str, StageResult]
-
-    def metrics(self) -> DataFrame:
-        parts = [m for s in self.stages.values() for m in s.metrics]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def settle(t: Tables, names: list[str]) -> Tables:
-    """Materialise the named tables in the checkpoint folder so later stages read them, not their lineage."""
-    return replace(t, **{n: cut_lineage(getattr(t, n)) for n in names})
-
-
-def fresh_build(spark: SparkSession, folder: str, skip_sql: bool = False, skip_json: bool = False,
-                skip_fx: bool = False, erp: ErpExtract | None = None) -> Build:
-    """The warehouse a reset followed by a full load of ``folder``'s tables leaves.
-
-    Nothing is written to a warehouse; each stage's tables are checkpointed so
-    the next stage (and any report) starts from stored rows instead of
-    re-planning every earlier stage.
-    """
-    t = reset(spark)
-    stages: dict[str, StageResult] = {}
-    if not skip_fx:
-        stages["rates"] = load_rates(t, read_rate_lines(spark, folder))
-        t = settle(stages["rates"].tables, ["calendar"])
-    if not skip_sql:
-        erp = erp or read_erp(spark, folder)
-        stages["dimensions"] = load_dimensions(t, erp)
-        t = settle(stages["dimensions"].tables, ["country", "salesperson", "product", "customer"])
-        stages["erp"] = load_erp_facts(t, erp)
-        t = settle(stages["erp"].tables, ["fact"])
-    if not skip_json:
-        stages["json"] = load_json_facts(t, read_month_table(spark, folder))
-        t = settle(stages["json"].tables, ["customer", "currency", "product", "calendar", "fact"])
-    if not skip_fx:
-        stages["backfill"] = backfill(t)
-        t = settle(stages["backfill"].tables, ["fact"])
-    return Build(t, stages)
+def backfill(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Stored facts with missing CRC totals filled, and ``converted`` telling which."""
+    return backfill_crc(fact.withColumnRenamed("idDate", "date_key"), calendar).withColumnRenamed("date_key", "idDate")

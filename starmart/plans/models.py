@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import currency_code, normalize_key
-from starmart.plans import model
+from starmart.plans import warehouse
 from starmart.sources import read_erp
 
 # ----------------------------------------------------------- forecasting
@@ -76,7 +76,7 @@ def forecast_brand_months(monthly: DataFrame, last_training: int = LAST_TRAINING
 
 def demand_forecast_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly quantity forecast per brand for 2025-07..2025-12, trained on months up to 2025-06."""
-    t = model.fresh_build(spark, folder).tables
+    t = warehouse.shared_warehouse(spark, folder).tables()
     return forecast_brand_months(brand_month_quantity(t.fact, t.product))
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from starmart import schemas as S
 from starmart.functions import currency_code, normalize_key, times_rate
 from starmart.operators import currency, facts, netting
-from starmart.operators.ordering import running_total
-from starmart.plans import loads, model
+from starmart.operators.ordering import number_rows, running_total
+from starmart.plans import loads, model, warehouse
 from starmart.plans.calendar_sql import RATES_TO_TIME_SQL
 from starmart.plans.netting import NET_SALES_SQL, calendar_from_rates, erp_net_rows
 from starmart.sources import read_erp, read_month_table
 
 MONEY_SUM = "decimal(31,6)"
+PRICE_ROUNDING = 1e-12  # relative difference of unit prices that division alone can make
 
 
 def reporting_view(spark: SparkSession, folder: str) -> tuple[DataFrame, model.Tables]:
     """Rows of the reporting view after a full build, with every id, and the tables."""
-    t = model.fresh_build(spark, folder).tables
+    t = warehouse.shared_warehouse(spark, folder).tables()
     fact = t.fact.withColumnRenamed("idDate", "date_key")
     return currency.fact_sales_crc(fact, t.calendar), t
 
@@ -137,10 +138,9 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_vs_erp_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly USD and CRC totals of the ERP and JSON fact rows, side by side."""
-    build = model.fresh_build(spark, folder, skip_fx=False)
-    erp = build.stages["erp"].extras["coded"].select("date_key", "total_usd", "total_crc", F.lit(True).alias("_erp"))
-    js = build.stages["json"].extras["rows"].select("date_key", "total_usd", "total_crc", F.lit(False).alias("_erp"))
-    rows = erp.unionByName(js)
+    # As loaded: the backfill would add CRC totals to the ERP's sales in dollars.
+    rows = warehouse.shared_warehouse(spark, folder).tables("json").fact.select(
+        F.col("idDate").alias("date_key"), "total_usd", "total_crc", (F.col("source_system") == S.SOURCE_ERP).alias("_erp"))
     def s(col, is_erp):
         return F.coalesce(F.sum(F.when(F.col("_erp") == is_erp, F.col(col))), F.lit(0)).cast(MONEY_SUM)
     return rows.groupBy(*_ym()).agg(s("total_usd", True).alias("erp_usd"), s("total_crc", True).alias("erp_crc"),
@@ -366,15 +366,18 @@ def price_outliers(spark: SparkSession, folder: str, k: float = 3.0) -> DataFram
     """Invoice lines priced more than ``k`` population standard deviations from their item's mean.
 
     Statistics come from an aggregate joined back (not a window), so a hot item
-    is reduced map-side rather than held in one task.
+    is reduced map-side rather than held in one task. An item whose lowest and
+    highest price agree but for rounding has one price, and no outliers.
     """
     lines = _lines_with_header(spark, folder).where((F.col("quantity") > 0) & F.col("item_code").isNotNull())
     rows = lines.select("doc_entry", "line_num", normalize_key("item_code").alias("item_code"),
                         currency_code("doc_cur").alias("currency"),
                         (F.col("line_total").cast("double") / F.col("quantity").cast("double")).alias("unit_price"))
     stats = rows.groupBy("item_code", "currency").agg(F.avg("unit_price").alias("mean"),
-                                                      F.stddev_pop("unit_price").alias("std"))
-    stats = stats.select(F.col("item_code").alias("_item"), F.col("currency").alias("_cur"), "mean", "std")
+                                                      F.stddev_pop("unit_price").alias("std"),
+                                                      F.min("unit_price").alias("_low"), F.max("unit_price").alias("_high"))
+    varied = F.col("_high") - F.col("_low") > F.greatest(F.abs("_high"), F.abs("_low")) * PRICE_ROUNDING
+    stats = stats.where(varied).select(F.col("item_code").alias("_item"), F.col("currency").alias("_cur"), "mean", "std")
     joined = rows.join(stats, F.col("item_code").eqNullSafe(F.col("_item")) & F.col("currency").eqNullSafe(F.col("_cur")))
     return (joined.where((F.col("std") > 0) & (F.abs(F.col("unit_price") - F.col("mean")) > k * F.col("std")))
             .select("doc_entry", "line_num", "item_code", "currency", "unit_price", "mean", "std"))
@@ -398,32 +401,35 @@ def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_heavy_items(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
-    """Items on at least ``min_share`` of all invoice lines.
+def approx_heavy_items(spark: SparkSession, folder: str, min_share: float = 0.01, tracked: int = 1 << 16) -> DataFrame:
+    """Items on at least ``min_share`` of all invoice lines, with their estimated share.
 
-    Counting is a map-side-combined aggregate, so memory per task is bounded
-    by the distinct items of its partition and spills beyond that; the shares
-    reported are exact.
+    A heavy-hitter sketch of ``tracked`` counters per task finds them, so memory
+    does not grow with the number of items. An estimate is off by less than
+    4 / ``tracked`` of all lines; the threshold is lowered by that much, so no
+    item at or above ``min_share`` is missed.
     """
-    e = read_erp(spark, folder)
-    lines = e.invoice_lines.select(normalize_key("item_code").alias("item_code"))
-    total = lines.agg(F.count("*").alias("_n")).withColumn("_one", F.lit(1))
-    counts = lines.where(F.col("item_code").isNotNull()).groupBy("item_code").agg(F.count("*").alias("_k"))
-    return (counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("item_code", (F.col("_k") / F.col("_n")).alias("share"))
-            .where(F.col("share") >= min_share))
+    lines = read_erp(spark, folder).invoice_lines.select(normalize_key("item_code").alias("item"))
+    error, most = 4 / tracked, int(2 / min_share) + 1  # no more items than that can be so frequent
+    found = lines.agg(F.count("*").alias("_n"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("_top"))
+    return found.select("_n", F.inline("_top").alias("item_code", "_k")).where("item_code IS NOT NULL").select(
+        "item_code", (F.col("_k") / F.col("_n")).alias("share")).where(F.col("share") >= min_share - error)
 
 
 def audit_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A repeatable stratified sample of about ``fraction`` of the invoices of each currency.
+    """A repeatable stratified sample of ``fraction`` of the invoices of each currency, to the nearest whole number.
 
-    Selection is a Bernoulli draw per invoice from a seeded hash of its
-    doc_entry: every invoice of a stratum has the same chance, and the sample
-    does not depend on partitioning or on the order of rows.
+    Each stratum gives the invoices whose doc_entry has the smallest seeded
+    hashes: every invoice has the same chance, and the sample does not depend on
+    partitioning or on the order of rows. Rows are numbered without bringing a
+    stratum into one task.
     """
-    e = read_erp(spark, folder)
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_entry")), F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return e.invoices.where(u < fraction).select("doc_entry", currency_code("doc_cur").alias("currency"))
+    drawn = read_erp(spark, folder).invoices.select(
+        "doc_entry", F.coalesce(currency_code("doc_cur"), F.lit("")).alias("_stratum"), F.xxhash64(F.lit(seed), "doc_entry").alias("_draw"))
+    numbered = number_rows(drawn, ["_stratum", "_draw", "doc_entry"], "_number")
+    strata = numbered.groupBy("_stratum").agg(F.min("_number").alias("_first"), F.round(F.count("*") * fraction).alias("_wanted"))
+    return (numbered.join(strata, "_stratum").where(F.col("_number") - F.col("_first") < F.col("_wanted"))
+            .select("doc_entry", F.when(F.col("_stratum") != "", F.col("_stratum")).alias("currency")))
 
 
 # DuckDB SQL over the input tables stating what rate_gaps returns.

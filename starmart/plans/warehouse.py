@@ -1,171 +1,143 @@
-"""The warehouse job: load stages persisted as Parquet tables below one root folder.
-
-Tables: ``calendar``, ``country``, ``customer``, ``currency``, ``product``,
-``salesperson``, ``warehouse`` (dimensions), ``fact_sales`` (partitioned by
-``source_system``), ``fact_rejects`` and ``json_quarantine``.
-
-Write rules:
-
-* Dimensions are insert-only: a load appends the new members' files; existing
-  files are never rewritten.
-* Each source replaces only its own fact partition (a static partition
-  overwrite), which also clears it when the batch is empty.
-* Every check runs on the staged batch before anything is written; a failed
-  check raises and leaves the old rows.
-* A table rewritten from a plan that reads it (calendar upsert, CRC backfill)
-  is first materialised in the checkpoint folder, so the overwrite never
-  reads the files it replaces and a lost executor recomputes from stored data.
-
-Every stage is idempotent: a stopped run is recovered by running it again.
+"""The warehouse job: stages that load one source each into a stored warehouse.
+
+Stages: ``rates`` (calendar), ``erp`` (dimensions and ERP facts), ``json``
+(monthly facts and the members they need) and ``backfill`` (missing CRC totals).
+
+* A stage writes new versions of its tables and then shows them all at once
+  (``plans.store``). One that stops midway changes nothing for readers, and is
+  finished by running it again.
+* Each source replaces only its own facts. An empty batch leaves none.
+* Rows are checked and counted on their way into the new version. If a check
+  fails, that version is never shown and the old rows stay.
+* A stage remembers the files it read. ``build_from_folder`` leaves out stages
+  whose files, and those of the stages before them, are unchanged.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.operators import dimensions as dims
 from starmart.operators import facts, quality
 from starmart.plans import model
-from starmart.session import cut_lineage, scratch_path
+from starmart.plans.store import DIMENSION_TABLES, SOURCES, WarehouseStore
+from starmart.session import checkpoint_root, scratch_path
 from starmart.sources import ErpExtract, read_erp, read_month_table, read_rate_lines
 
 log = logging.getLogger(__name__)
 
-DIMENSION_TABLES = {
-    "calendar": S.DIM_TIME, "country": S.DIM_COUNTRY, "customer": S.DIM_CUSTOMER,
-    "currency": S.DIM_CURRENCY, "product": S.DIM_PRODUCT, "salesperson": S.DIM_SALESPERSON,
-    "warehouse": S.DIM_WAREHOUSE,
-}
-FACT = "fact_sales"
+RATE_INPUTS = ("fx_rates",)
+ERP_INPUTS = ("invoices", "invoice_lines", "credit_notes", "credit_lines", "partners", "products", "salespeople",
+              "countries", "brands", "zones")
+JSON_INPUTS = ("monthly_summaries",)
+_LOADED: set[str] = set()  # shared warehouses that this process has filled
 
 
 class CheckFailed(RuntimeError):
-    """A data-quality check failed before a write; nothing was written."""
-
-
-@dataclass
-class WarehouseStore:
-    """Path-based Parquet tables of one warehouse."""
-
-    spark: SparkSession
-    root: str
+    """Rows broke a rule; the new version was not shown."""
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, path: str, schema) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return None
-            raise
+# ------------------------------------------------------------------ stages
+def reset(store: WarehouseStore) -> None:
+    """Start over: dimensions hold their reserved members only, and there are no facts."""
+    fresh = model.reset(store.spark)
+    changed = {name: store.write(name, getattr(fresh, name)) for name in DIMENSION_TABLES}
+    none = store.spark.createDataFrame([], S.FACT_SALES)
+    store.switch("reset", {**changed, **{source: store.write(source, none) for source in SOURCES}}, anew=True)
 
-    def read(self, name: str) -> DataFrame:
-        """A dimension table, or an empty one when it has never been written."""
-        schema = DIMENSION_TABLES[name]
-        df = self._read(self.path(name), schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def fact(self) -> DataFrame:
-        df = self._read(self.path(FACT), S.FACT_SALES)
-        return df if df is not None else self.spark.createDataFrame([], S.FACT_SALES)
+def load_rates(store: WarehouseStore, rate_lines: DataFrame, inputs: str = "") -> None:
+    """Insert the dates of a rate file into the calendar and overwrite those it holds already."""
+    stage = model.load_rates(store.tables(), rate_lines)
+    counts = {r["metric"]: r["value"] for r in stage.extras["changes"].collect()}  # two rows
+    store.switch("rates", {"calendar": store.write("calendar", stage.tables.calendar)}, counts, inputs)
 
-    def tables(self) -> model.Tables:
-        return model.Tables(fact=self.fact().drop("id"), **{n: self.read(n) for n in DIMENSION_TABLES})
 
-    # ---------------------------------------------------------------- writes
-    def overwrite(self, name: str, df: DataFrame, staged: bool = True) -> None:
-        out = cut_lineage(df) if staged else df
-        out.write.mode("overwrite").parquet(self.path(name))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        cut_lineage(rows).write.mode("append").parquet(self.path(name))
+def load_erp(store: WarehouseStore, erp: ErpExtract, unknown_product: str = "fallback", reject_bad_rows: bool = False,
+             inputs: str = "") -> None:
+    """Add new dimension members and replace the ERP facts."""
+    t = store.tables()
+    loaded = model.load_dimensions(t, erp).tables
+    changed = _write_dimensions(store, t, loaded)
+    # Read back, so that the facts look up the ids that were written.
+    t = replace(t, **{name: store.load(folder, DIMENSION_TABLES[name]) for name, folder in changed.items()})
+    stage = model.load_erp_facts(t, erp, unknown_product=unknown_product)
+    changed |= _write_facts(store, S.SOURCE_ERP, stage.extras["candidates"], reject_bad_rows, "erp_rows_written", counts := {})
+    if unknown_product == "reject":
+        changed["unknown_products"] = store.write("unknown_products", stage.extras["unknown_products"])
+    store.switch("erp", changed, {"unmatched_credits": 0, **stage.counts(), **counts}, inputs)
+
+
+def load_json(store: WarehouseStore, months: DataFrame, inputs: str = "") -> None:
+    """Add the members and dates that the monthly summaries need and replace their facts. Bad sales are set aside, never fatal."""
+    t = store.tables()
+    stage = model.load_json_facts(t, months)
+    changed = _write_dimensions(store, t, stage.tables)
+    changed["calendar"] = store.write("calendar", stage.tables.calendar)
+    changed["json_quarantine"] = store.write("json_quarantine", stage.extras["rejects"])
+    changed |= _write_facts(store, S.SOURCE_JSON, stage.extras["candidates"], True, "json_rows_written", counts := {})
+    store.switch("json", changed, {**stage.counts(), **counts}, inputs)
+
+
+def fill_crc(store: WarehouseStore, inputs: str = "") -> int:
+    """Fill missing CRC totals of USD facts on dates that have a rate; returns how many. Sources without any stay as they are."""
+    folders, calendar = store.folders(), store.read("calendar")
+    changed, converted = {}, 0
+    for source in SOURCES:
+        fact = store.fact(folders, (source,))
+        pending = model.backfill(fact.select("idDate", "total_usd", "total_crc"), calendar).where("converted").count()
+        if pending:
+            filled = model.backfill(fact, calendar).select(*S.FACT_SALES.fieldNames())
+            changed[source], converted = store.write(source, filled), converted + pending
+    store.switch("backfill", changed, {"crc_converted": converted}, inputs)
+    return converted
 
-    def replace_source(self, source: str, rows: DataFrame) -> None:
-        """Replace the fact partition of one source with ``rows`` (which may be empty)."""
-        part = f"{self.path(FACT)}/source_system={source}"
-        rows.drop("source_system").write.mode("overwrite").parquet(part)
 
-    def reset(self) -> None:
-        """Recreate every table: dimensions hold only their reserved members."""
-        fresh = model.reset(self.spark)
-        for name in DIMENSION_TABLES:
-            self.overwrite(name, fresh.dimension(name), staged=False)
-        empty = self.spark.createDataFrame([], S.FACT_SALES)
-        empty.write.mode("overwrite").partitionBy("source_system").parquet(self.path(FACT))
-        for source in (S.SOURCE_ERP, S.SOURCE_JSON):
-            self.replace_source(source, empty)
+def _write_dimensions(store: WarehouseStore, before: model.Tables, after: model.Tables) -> dict[str, str]:
+    return {d.name: store.write(d.name, after.dimension(d.name)) for d in dims.ALL_DIMENSIONS
+            if after.dimension(d.name) is not before.dimension(d.name)}
 
 
-def with_fact_ids(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Give new fact rows unique, increasing ids above every id kept in the table.
+def with_fact_ids(rows: DataFrame, source: str) -> DataFrame:
+    """Give a source's fact rows unique ids that no other source uses.
 
-    ``monotonically_increasing_id`` is unique per write task and needs no
+    ``monotonically_increasing_id`` is unique per written file and needs no
     shuffle; ids are therefore unique but not dense, like an identity column.
-    The rows are staged before this, so a retried task reproduces its ids.
     """
-    base = kept.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base")).withColumn("_one", F.lit(1))
-    return (rows.withColumn("_one", F.lit(1)).join(F.broadcast(base), "_one")
-            .withColumn("id", F.col("_base") + 1 + F.monotonically_increasing_id())
-            .select(*[f.name for f in S.FACT_SALES.fields]))
-
-
-def validate(rows: DataFrame, json_rows: bool) -> DataFrame:
-    """Run the null, id-range and decimal checks on a staged batch; raise listing every failure."""
-    required = quality.JSON_REQUIRED if json_rows else quality.ERP_REQUIRED
-    table = "fact_json" if json_rows else "fact_erp"
-    nulls = quality.null_counts(rows, table, required).select(
-        F.concat_ws(".", "table", "column").alias("check"), F.col("nulls").alias("violations"))
-    ints = quality.int_range_violations(rows).select(F.concat(F.lit("id_range."), "column").alias("check"),
-                                                     "violations")
-    decs = quality.decimal_range_violations(rows).select(F.concat(F.lit("decimal."), "column").alias("check"),
-                                                         "violations")
-    report = nulls.unionByName(ints).unionByName(decs)
-    failed = [(r["check"], r["violations"]) for r in report.where("violations > 0").collect()]
-    if failed:
-        raise CheckFailed("fact checks failed: " + ", ".join(f"{c}={n}" for c, n in failed))
-    return report
-
-
-@dataclass
-class RunReport:
-    """What a run did: the stages it completed and the counts they produced."""
-
-    spark: SparkSession
-    metrics: list[tuple[str, int]] = field(default_factory=list)
-    stages: list[str] = field(default_factory=list)
-
-    def record(self, frames: list[DataFrame]) -> None:
-        """Evaluate a stage's (metric, value) frames now, before the stage rewrites its inputs."""
-        for f in frames:
-            self.metrics.extend((r["metric"], int(r["value"] or 0)) for r in f.collect())
-
-    def metrics_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(self.metrics, "metric string, value long")
-
-
-def _exists(spark: SparkSession, path: str | None) -> bool:
-    if not path:
-        return False
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
+    return rows.withColumn("id", F.monotonically_increasing_id() * len(SOURCES) + SOURCES.index(source) + 1)
+
+
+def _write_facts(store: WarehouseStore, source: str, rows: DataFrame, reject_bad_rows: bool, metric: str,
+                 counts: dict[str, int]) -> dict[str, str]:
+    """Write the loadable rows as the source's new facts, in one pass that also counts them and the rules that others break."""
+    flagged = quality.rejected_rows(with_fact_ids(rows, source), source == S.SOURCE_JSON)
+    seen = Observation()
+    good = F.size("errors") == 0
+    watched = flagged.observe(seen, F.count_if(good).alias("good"), F.count_if(~good).alias("bad"),
+                              *[F.count_if(F.array_contains("errors", rule)).alias(rule) for rule in quality.RULES])
+    changed = {source: store.write(source, facts.narrow(watched.where(good).select(*S.FACT_SALES.fieldNames())))}
+    found = {name: int(n or 0) for name, n in seen.get.items()}
+    if found["bad"] and not reject_bad_rows:
+        raise CheckFailed("fact checks failed: " + ", ".join(f"{r}={found[r]}" for r in quality.RULES if found[r]))
+    bad = flagged.where(~good) if found["bad"] else flagged.limit(0)
+    changed[f"rejects_{source}"] = store.write(f"rejects_{source}", bad.select("source_doc_id", "errors"))
+    counts[metric] = found["good"]
+    return changed
+
+
+# ---------------------------------------------------------------- whole runs
 def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = None,
                     rate_lines: DataFrame | None = None, months: DataFrame | None = None,
-                    reset: bool = False, skip_sql: bool = False, skip_json: bool = False,
+                    reset_first: bool = False, skip_sql: bool = False, skip_json: bool = False,
                     skip_fx: bool = False, reject_bad_rows: bool = False,
-                    unknown_product: str = "fallback") -> RunReport:
+                    unknown_product: str = "fallback", inputs: dict[str, str] | None = None) -> WarehouseStore:
     """Reset (optionally), then load rates, dimensions and ERP facts, JSON facts and the backfill.
 
     Inputs are lazy frames: ``erp`` (the ERP extract), ``rate_lines`` (rate-file
@@ -173,108 +145,87 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
     with text leaves). A missing rate input skips the rates and the backfill
     with a warning; a missing JSON input fails the run after the earlier stages
     are written. With ``reject_bad_rows`` rows failing a check go to
-    ``fact_rejects`` instead of failing the run; rows of the monthly JSON always
-    do, so that one bad sale never stops a load. With ``unknown_product='reject'``
-    ERP rows of an item that is no product go to ``unknown_products``.
+    ``rejects_<source>`` instead of failing the run; rows of the monthly JSON
+    always do, so that one bad sale never stops a load. With
+    ``unknown_product='reject'`` ERP rows of an item that is no product go to
+    ``unknown_products``.
+
+    ``inputs`` maps a stage to a mark of what it reads. A stage that last ran
+    with the same mark is left out. Returns the warehouse.
     """
-    store = WarehouseStore(spark, root)
-    report = RunReport(spark)
-    if reset:
-        store.reset()
-        report.stages.append("reset")
+    store, marks = WarehouseStore(spark, root), inputs or {}
+    if reset_first:
+        reset(store)
     if not skip_fx and rate_lines is None:
         log.warning("no rate input: skipping the calendar load and the CRC backfill")
         skip_fx = True
-    if not skip_fx:
-        t = store.tables()
-        stage = model.load_rates(t, rate_lines)
-        report.record(stage.metrics)
-        store.overwrite("calendar", stage.tables.calendar)
-        report.stages.append("rates")
-    if not skip_sql:
+
+    def due(stage: str) -> bool:
+        versions = store.versions()
+        since = max([v["version"] for v in versions if v["stage"] == "reset"], default=0)
+        last = [v["inputs"] for v in versions if v["stage"] == stage and v["version"] > since]
+        return not (last and marks.get(stage) and last[-1] == marks[stage])
+
+    if not skip_fx and due("rates"):
+        load_rates(store, rate_lines, marks.get("rates", ""))
+    if not skip_sql and due("erp"):
         if erp is None:
             raise ValueError("ERP load asked for but no extract given")
-        t = store.tables()
-        stage = model.load_dimensions(t, erp)
-        for spec in dims.ALL_DIMENSIONS:
-            added = stage.tables.dimension(spec.name).join(
-                t.dimension(spec.name).select(spec.id_col), spec.id_col, "left_anti")
-            store.append(spec.name, added)
-        t = store.tables()
-        stage = model.load_erp_facts(t, erp, unknown_product=unknown_product)
-        report.record(stage.metrics)
-        _write_facts(store, S.SOURCE_ERP, stage.extras["candidates"], False, reject_bad_rows)
-        if unknown_product == "reject":
-            store.overwrite("unknown_products", stage.extras["unknown_products"])
-        report.stages.append("erp")
-    if not skip_json:
+        load_erp(store, erp, unknown_product, reject_bad_rows, marks.get("erp", ""))
+    if not skip_json and due("json"):
         if months is None:
             raise FileNotFoundError("monthly JSON input missing")
-        t = store.tables()
-        stage = model.load_json_facts(t, months)
-        report.record(stage.metrics)
-        for name in ("customer", "currency", "product", "calendar"):
-            key = "idDate" if name == "calendar" else dims.ALL_DIMENSIONS[
-                [d.name for d in dims.ALL_DIMENSIONS].index(name)].id_col
-            added = stage.tables.dimension(name).join(t.dimension(name).select(key), key, "left_anti")
-            store.append(name, added)
-        cut_lineage(stage.extras["rejects"]).write.mode("overwrite").parquet(store.path("json_quarantine"))
-        _write_facts(store, S.SOURCE_JSON, stage.extras["candidates"], True, reject_bad_rows=True)
-        report.stages.append("json")
-    if not skip_fx:
-        converted = backfill_store(store)
-        report.metrics.append(("crc_converted", converted))
-        report.stages.append("backfill")
-    return report
-
-
-def _write_facts(store: WarehouseStore, source: str, rows: DataFrame, json_rows: bool,
-                 reject_bad_rows: bool) -> None:
-    kept = store.fact().where(F.col("source_system") != source)
-    staged = cut_lineage(with_fact_ids(rows, kept))
-    if reject_bad_rows:
-        flagged = quality.rejected_rows(staged, json_rows)
-        bad = flagged.where(F.size("errors") > 0)
-        store.overwrite(f"fact_rejects/source_system={source}",
-                        bad.select("id", "source_doc_id", "errors"), staged=False)
-        staged = flagged.where(F.size("errors") == 0).drop("errors")
-    else:
-        validate(staged, json_rows)
-    store.replace_source(source, facts.narrow(staged))
-
-
-def backfill_store(store: WarehouseStore) -> int:
-    """Fill CRC totals of pending USD facts and rewrite the fact table; returns rows converted.
-
-    When nothing is pending the table is left untouched.
-    """
-    t = store.tables()
-    fact = store.fact()
-    flagged = model.backfill(replace(t, fact=fact)).extras["flagged"]
-    staged = cut_lineage(flagged)
-    converted = staged.where("converted").count()
-    if converted:
-        out = staged.drop("converted").select(*[f.name for f in S.FACT_SALES.fields])
-        out.write.mode("overwrite").partitionBy("source_system").parquet(store.path(FACT))
-    return converted
+        load_json(store, months, marks.get("json", ""))
+    if not skip_fx and due("backfill"):
+        fill_crc(store, marks.get("backfill", ""))
+    return store
 
 
-# ------------------------------------------------------- folder-based entry
-def build_from_folder(spark: SparkSession, root: str, folder: str, reset: bool = True,
-                      skip_sql: bool = False, skip_json: bool = False, skip_fx: bool = False) -> RunReport:
-    """Run the job on the input tables stored in ``folder`` (rate file and summaries as tables)."""
-    def has(name: str) -> bool:
-        return _exists(spark, f"{folder.rstrip('/')}/{name}.parquet")
-    rates = read_rate_lines(spark, folder) if has("fx_rates") else None
-    months = read_month_table(spark, folder) if has("monthly_summaries") else None
-    erp = None if skip_sql else read_erp(spark, folder)
-    return build_warehouse(spark, root, erp, rates, months, reset, skip_sql, skip_json, skip_fx)
+def file_mark(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str | None:
+    """A digest of the names, sizes and times of the tables' files, or None if one is missing. No content is read."""
+    paths = [f"{folder.rstrip('/')}/{t}.parquet" for t in tables]
+    try:
+        files = spark.read.format("binaryFile").load(paths).select("path", "length", F.unix_micros("modificationTime").alias("time"))
+        found = files.agg(F.sum(F.xxhash64("path", "length", "time").cast("decimal(38,0)")), F.count("*")).first()
+    except AnalysisException:
+        return None
+    return f"{found[0]}-{found[1]}"
+
+
+def build_from_folder(spark: SparkSession, root: str, folder: str, reset_first: bool = True,
+                      skip_sql: bool = False, skip_json: bool = False, skip_fx: bool = False) -> WarehouseStore:
+    """Run the job on the input tables stored in ``folder`` (rate file and summaries as tables).
+
+    Without a reset, only stages whose input has changed run again, and those after them.
+    """
+    files = {"rates": file_mark(spark, folder, RATE_INPUTS), "erp": file_mark(spark, folder, ERP_INPUTS),
+             "json": file_mark(spark, folder, JSON_INPUTS)}
+    # Each stage builds on the ones before it.
+    marks = {"rates": files["rates"], "erp": f"{files['rates']} {files['erp']}"}
+    marks["json"] = marks["backfill"] = f"{marks['erp']} {files['json']}"
+    marks = {stage: hashlib.sha256(mark.encode()).hexdigest() for stage, mark in marks.items() if mark}
+    return build_warehouse(
+        spark, root, None if skip_sql else read_erp(spark, folder),
+        read_rate_lines(spark, folder) if files["rates"] else None,
+        read_month_table(spark, folder) if files["json"] else None,
+        reset_first, skip_sql, skip_json, skip_fx, inputs=marks)
+
+
+def shared_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:
+    """The warehouse of a folder's tables, kept below the checkpoint root.
+
+    Reports call this. The first call of a process loads it; later ones find it
+    there and load only what has changed in the folder since.
+    """
+    name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    root = f"{checkpoint_root(spark).rstrip('/')}/warehouse-{name}"
+    store = build_from_folder(spark, root, folder, reset_first=root not in _LOADED)
+    _LOADED.add(root)
+    return store
 
 
 def build_warehouse_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a reset-and-full build into a fresh warehouse below the checkpoint folder; return its facts."""
-    root = scratch_path(spark, "warehouse")
-    build_from_folder(spark, root, folder, reset=True)
-    fact = WarehouseStore(spark, root).fact()
-    return fact.select("source_system", "source_doc_id", F.col("idDate").alias("date_key"), "quantity",
-                       "total_usd", "total_crc")
+    """Run a reset-and-full build into a new warehouse below the checkpoint folder; return its facts."""
+    store = build_from_folder(spark, scratch_path(spark, "warehouse"), folder)
+    return store.fact().select("source_system", "source_doc_id", F.col("idDate").alias("date_key"), "quantity",
+                               "total_usd", "total_crc")

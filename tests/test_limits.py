@@ -8,7 +8,7 @@ from decimal import Decimal, localcontext
 from pyspark.sql import functions as F
 
 from starmart.functions.money import times_rate
-from starmart.functions.numbers import parse_decimal
+from starmart.functions.numbers import plain_number
 from starmart.operators.calendar import rates_to_calendar
 from starmart.operators.dimensions import CUSTOMER, insert_new, seeded_dimension
 from starmart.operators.facts import json_fact_rows
@@ -43,18 +43,22 @@ def test_money_times_rate_is_rounded_once(spark):
 
 def test_monthly_sales_are_valued_exactly_and_only_storable_ones_fit(spark):
     # Made-up sales: (quantity, price); the last total is too large to store.
-    sales = [("1500000000", "2.5"), ("3", "0.000000400001"), ("-0.333333333", "0.000001500001"), ("999999999999", "1000000")]
+    sales = [("1500000000", "2.5"), ("3", "0.000000400001"), ("-0.333333333", "0.000001500001"), ("999999999999", "1000000"),
+             ("12345678.1234", "-1.654321"), ("+.5", "3."), ("0.12345678901234567890123", "1.0000000000000000000000000001"), ("9" * 60, "1"),
+             ("0." + "0" * 50 + "1", "9" * 50)]
     rate = Decimal("1500.123457")
     rows = spark.createDataFrame([(i, q, p) for i, (q, p) in enumerate(sales)], "i int, q string, p string").select(
         F.lit("2024-01-01").cast("date").alias("date"), F.lit(2024).alias("year"), F.lit(1).alias("month"),
-        F.col("i").cast("string").alias("item_code"), parse_decimal("q", 38, 9).alias("qty"),
-        parse_decimal("p", 38, 12).alias("price"), F.lit(None).cast("string").alias("reject"))
+        F.col("i").cast("string").alias("item_code"), plain_number("q").alias("qty"),
+        plain_number("p").alias("price"), F.lit(None).cast("string").alias("reject"))
     calendar = spark.createDataFrame([(date(2024, 1, 1), rate)], "date date, tc_usd_crc decimal(18,6)")
     facts = {int(r.item_code): r for r in json_fact_rows(rows, calendar).withColumn(
         "fits", storable(["quantity", "total_usd", "total_crc"])).collect()}
-    for i, (q, p) in enumerate(sales[:3]):
-        usd = Decimal(q) * Decimal(p)
-        with localcontext(prec=80):
+    for i, (q, p) in enumerate(sales):
+        if i in (3, 7):
+            assert not facts[i].fits
+            continue
+        with localcontext(prec=200):
+            usd = Decimal(q) * Decimal(p)
             wanted = [x.quantize(Decimal("0.000001"), "ROUND_HALF_UP") for x in (usd, usd * rate)]
         assert [facts[i].total_usd, facts[i].total_crc] == wanted and facts[i].fits
-    assert not facts[3].fits

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from starmart.plans import model, models
+from starmart.plans import models, warehouse
 from starmart.sources import read_erp
 from tests.conftest import sf_dir
 
 
 def test_forecast_beats_seasonal_naive(spark):
     folder = sf_dir("0.01")
-    t = model.fresh_build(spark, folder).tables
+    t = warehouse.shared_warehouse(spark, folder).tables()
     monthly = models.brand_month_quantity(t.fact, t.product)
     fc = models.forecast_brand_months(monthly)
     ym = F.col("ym")
