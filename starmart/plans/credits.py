@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import currency_code, normalize_key, shift_years, times_rate
 from starmart.operators import matching
-from starmart.operators.netting import credit_rows
+from starmart.operators.netting import NET_KEYS, ZERO_AMOUNT, ZERO_QUANTITY, credit_rows, document_rows
 from starmart.plans.netting import calendar_from_rates
 from starmart.sources import read_erp
 
@@ -206,6 +206,52 @@ def credit_match_by_customer_item(spark: SparkSession, folder: str) -> DataFrame
         F.coalesce(F.sum(failed), F.lit(0)).cast("decimal(31,6)").alias("failed_quantity"))
 
 
+def matcher_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the matcher, blind to links, finds the sale that a credit's link names, per year of the credit note."""
+    e = _erp(spark, folder)
+    found = matching.match_credits(e.invoices, e.invoice_lines, e.credit_notes, e.credit_lines).withColumnsRenamed(
+        {"credit_entry": "doc_entry", "credit_line": "line_num"})
+    dates = e.credit_notes.select("doc_entry", "doc_date")
+    sold = e.invoices.select(F.col("doc_entry").alias("base_entry"), F.col("doc_date").alias("sold"))
+    linked = (e.credit_lines.where("base_entry IS NOT NULL").select("doc_entry", "line_num", "base_entry", "base_line")
+              .join(dates, "doc_entry").join(found, ["doc_entry", "line_num"]).join(sold, "base_entry", "left"))
+    matched = F.col("inv_entry").isNotNull()
+    invoice = matched & (F.col("inv_entry") == F.col("base_entry"))
+    booked = F.coalesce("inv_doc_date", "doc_date")
+    return linked.groupBy(F.year("doc_date").alias("year")).agg(
+        F.count("*").alias("linked"), F.count_if(matched).alias("matched"), F.count_if(invoice).alias("right_invoice"),
+        F.count_if(invoice & (F.col("inv_line") == F.col("base_line"))).alias("right_line"),
+        F.count_if(F.col("base_line").isNull() | (F.col("base_line") < 0)).alias("unknown_line"),
+        F.count_if(F.trunc(booked, "month") == F.trunc("sold", "month")).alias("right_month"))
+
+
+def document_line_fates(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every extracted document line ends up on its way to the CRC report, and the amounts lost on the way.
+
+    Lines are summed per netting group, so one shuffle serves the netting and the counts.
+    """
+    e = _erp(spark, folder)
+    sides = [("invoice", ~F.col("is_credit")), ("credit", F.col("is_credit"))]
+    part = lambda kind, own: F.struct(F.lit(kind).alias("doc_type"), F.count_if(own).alias("lines"), F.sum(F.when(own, F.col("quantity"))).alias(
+        "quantity"), F.sum(F.when(own, F.col("amount"))).alias("amount"))
+    groups = document_rows(e.invoices, e.invoice_lines, e.credit_notes, e.credit_lines).groupBy(*NET_KEYS).agg(
+        F.min("doc_date").alias("doc_date"), (F.abs(F.sum("quantity")) < F.lit(ZERO_QUANTITY)).alias("_no_quantity"),
+        (F.abs(F.sum("amount")) < F.lit(ZERO_AMOUNT)).alias("_no_amount"), F.array(*[part(*s) for s in sides]).alias("_sides"))
+    calendar = calendar_from_rates(spark, folder).select(F.col("date").alias("doc_date"), F.col("tc_usd_crc").alias("rate"), F.lit(True).alias("_day"))
+    currency = F.col("currency")
+    fate = (F.when(F.col("_no_quantity") & F.col("_no_amount"), "netted_out").when(F.col("_day").isNull(), "no_calendar_row")
+            .when(currency.isNull() | ~currency.isin("USD", "CRC"), "unknown_currency")
+            .when((currency == "USD") & F.col("rate").isNull(), "no_rate").otherwise("reported"))
+    netted = (groups.withColumn("currency", currency_code("doc_cur")).join(F.broadcast(calendar), "doc_date", "left")  # a row a day
+              .select("currency", fate.alias("fate"), F.inline("_sides")).where("lines > 0"))
+    lost = [lines.join(headers.select("doc_entry"), "doc_entry", "left_anti").select(
+        F.lit(None).cast("string").alias("currency"), F.lit("no_header").alias("fate"), F.lit(kind).alias("doc_type"), F.lit(1).alias("lines"),
+        (F.col("quantity") * sign).alias("quantity"), (F.col("line_total") * sign).alias("amount"))
+        for kind, lines, headers, sign in (("invoice", e.invoice_lines, e.invoices, 1), ("credit", e.credit_lines, e.credit_notes, -1))]
+    return netted.unionByName(lost[0]).unionByName(lost[1]).groupBy("doc_type", "currency", "fate").agg(
+        F.sum("lines").alias("lines"), *[F.sum(c).cast("decimal(31,6)").alias(c) for c in ("quantity", "amount")])
+
+
 def late_documents(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Documents entered more than ``days`` after their document date, per type and month."""
     e = _erp(spark, folder)

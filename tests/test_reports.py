@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas as S
 from starmart.functions import currency_code, normalize_key
-from starmart.plans import reports
+from starmart.plans import credits, netting, reports
 from tests.conftest import sf_dir
 
 
@@ -44,3 +44,35 @@ def test_audit_sample_has_its_size_in_every_stratum(spark):
     sizes = Counter(invoices.values())
     assert all(abs(n - 0.01 * sizes[c]) <= 0.5 for c, n in (Counter(dict.fromkeys(sizes, 0)) + Counter(c for _, c in sample)).items())
     assert sorted(sample, key=str) == sorted(map(tuple, reports.audit_sample(spark, folder).collect()), key=str)
+
+
+def test_every_document_line_has_one_fate(spark):
+    folder = sf_dir("0.001")
+    got = credits.document_line_fates(spark, folder).collect()
+    table = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    for kind, lines, sign in (("invoice", "invoice_lines", 1), ("credit", "credit_lines", -1)):
+        own = [r for r in got if r.doc_type == kind]
+        assert (sum(r.lines for r in own), sign * sum(r.amount for r in own)) == tuple(table(lines).agg(F.count("*"), F.sum("line_total")).first())
+    kept = [r for r in got if r.fate not in ("no_header", "netted_out")]
+    net = netting.net_sales(spark, folder).agg(F.sum("quantity"), F.sum("amount")).first()
+    assert (sum(r.quantity for r in kept), sum(r.amount for r in kept)) == tuple(net)
+    assert {r.fate for r in got} >= {"no_header", "reported", "no_rate", "unknown_currency"}
+
+
+def test_matcher_accuracy_equals_a_plain_comparison(spark):
+    folder = sf_dir("0.001")
+    table = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
+    sold, noted = ({r.doc_entry: r.doc_date for r in table(t)} for t in ("invoices", "credit_notes"))
+    matches = {(r.credit_entry, r.credit_line): r for r in credits.match_credits(spark, folder).collect()}
+    wanted: dict[int, Counter] = {}
+    for c in table("credit_lines"):
+        if c.base_entry is None or c.doc_entry not in noted:
+            continue
+        m, day = matches[c.doc_entry, c.line_num], noted[c.doc_entry]
+        booked, sale = m.inv_doc_date or day, sold.get(c.base_entry)
+        right = m.inv_entry is not None and m.inv_entry == c.base_entry
+        wanted.setdefault(day.year, Counter()).update(
+            linked=1, matched=m.inv_entry is not None, right_invoice=right, right_line=right and m.inv_line == c.base_line,
+            unknown_line=c.base_line is None or c.base_line < 0, right_month=sale is not None and (booked.year, booked.month) == (sale.year, sale.month))
+    got = {r.year: {k: v for k, v in r.asDict().items() if k != "year"} for r in credits.matcher_accuracy(spark, folder).collect()}
+    assert got == {y: dict(c) for y, c in wanted.items()}
