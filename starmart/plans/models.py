@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,7 +144,8 @@ def credit_propensity(spark: SparkSession, folder: str) -> DataFrame:
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
-    fitted = pipeline.fit(encoded(train))
-    scored = fitted.transform(encoded(score))
-    return scored.select("doc_entry", "line_num",
-                         vector_to_array("probability")[1].cast("double").alias("score"))
+    model = pipeline.fit(encoded(train)).stages[-1]
+    # The model as one expression, so that scoring stays within the query's own plan.
+    weighted = [F.coalesce(F.col(c), F.lit(0.0)) * float(w) for c, w in zip(features, model.coefficients.toArray())]
+    chance = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
+    return encoded(score).select("doc_entry", "line_num", chance.alias("score"))
