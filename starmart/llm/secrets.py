@@ -11,6 +11,7 @@ the tokens dismissed as text are random ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,29 @@ ENCODINGS = [
 ]
 LENGTH_CLASSES = [20, 28, 40, 64]
 FALSE_SHARE = 0.05
+STRETCH = 256
 BINS = 400  # of 1/20 of a power of ten each
 MARK, OTHER = "", ""  # private-use characters, which no pattern matches
 
 
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every place of an array, ``combine`` over the numbers up to it.
+
+    Each pass doubles how far a number reaches back, so that a long array takes a few passes and no copy for each place.
+    """
+    def reach(done: Column, k: Column) -> Column:
+        before = F.concat(F.array_repeat(F.lit(None).cast("int"), F.pow(F.lit(2), k).cast("int")), done)
+        return F.zip_with(done, F.slice(before, 1, F.size(done)), lambda x, y: F.when(y.isNull(), x).otherwise(combine(x, y)))
+
+    passes = F.greatest(F.ceil(F.log2(F.size(numbers))).cast("int"), F.lit(0))
+    return F.aggregate(F.sequence(F.lit(0), passes), numbers, reach)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def matches(text: Column, pattern: str, needed: str | None = None) -> Column:
     """All matches of ``pattern``, leftmost first and without overlap: ``start``, ``end`` in code points and ``body``.
 
@@ -42,16 +62,14 @@ def matches(text: Column, pattern: str, needed: str | None = None) -> Column:
     """
     marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(OTHER)), pattern, f"{MARK}$0{MARK}")
     none = F.array().cast("array<struct<start: int, end: int, body: string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("found"))
 
-    def step(done: Column, part: Column) -> Column:
-        end = done["at"] + F.char_length(part)
-        match = F.struct(done["at"].alias("start"), end.alias("end"), part.alias("body"))
-        return F.struct(end.alias("at"), (~done["inside"]).alias("inside"),
-                        F.when(done["inside"], F.array_append(done["found"], match)).otherwise(done["found"]).alias("found"))
+    def place(parts: Column) -> Column:  # every second part is a match
+        ends = _running(F.transform(parts, F.char_length), lambda x, y: x + y)
+        placed = F.zip_with(parts, ends, lambda part, end: F.struct(
+            (end - F.char_length(part)).alias("start"), end.alias("end"), part.alias("body")))
+        return F.filter(placed, lambda _, i: i % 2 == 1)
 
-    every = F.aggregate(F.split(marked, MARK), start, step, lambda done: done["found"])
-    return F.when(text.rlike(needed or pattern), every).otherwise(none)
+    return F.when(text.rlike(needed or pattern), _with(F.split(marked, MARK), place)).otherwise(none)
 
 
 def _count(token: Column, symbols: str) -> Column:
@@ -60,8 +78,8 @@ def _count(token: Column, symbols: str) -> Column:
 
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (a logistic approximation)."""
-    z = F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    return _with(F.greatest(F.least(z, F.lit(8.0)), F.lit(-8.0)),
+                 lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
 
 
 def _randomness(token: Column, groups: dict[str, int], half: str) -> Column:
@@ -69,18 +87,22 @@ def _randomness(token: Column, groups: dict[str, int], half: str) -> Column:
     n, size, freedom = F.char_length(token).cast("double"), sum(groups.values()), len(groups) - 1
     chi = reduce(Column.__add__, [(_count(token, g) - n * k / size) ** 2 / (n * k / size) for g, k in groups.items()])
     uneven = _upper_tail(((chi / freedom) ** (1 / 3) - (1 - 2 / (9 * freedom))) / (2 / (9 * freedom)) ** 0.5)
-    low = _count(token, half)
-    high = n - low
     runs = F.char_length(F.regexp_replace(F.regexp_replace(token, f"[{half}]+", " "), "[^ ]+", "x")).cast("double")
-    expected = 2 * low * high / n + 1
-    spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.01)))
-    clustered = 2 * _upper_tail(F.abs(runs - expected) / spread)
-    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double"))
+
+    def clustering(low: Column) -> Column:
+        expected = 2 * low * (n - low) / n + 1
+        return F.abs(runs - expected) / F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.01)))
+
+    clustered = 2 * _upper_tail(_with(_count(token, half), clustering))
     add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    mean = add(codes) / n
-    off = F.transform(codes, lambda c: c - mean)
-    lagged = add(F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off) - 1), lambda a, b: a * b))
-    serial = 2 * _upper_tail(F.abs(lagged / F.greatest(add(F.transform(off, lambda c: c * c)), F.lit(1.0))) * F.sqrt(n))
+
+    def correlation(off: Column) -> Column:
+        lagged = F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off) - 1), lambda a, b: a * b)
+        return add(lagged) / F.greatest(add(F.transform(off, lambda c: c * c)), F.lit(1.0))
+
+    centred = _with(F.transform(F.split(token, ""), lambda c: F.ascii(c).cast("double")),
+                    lambda codes: _with(add(codes) / n, lambda mean: F.transform(codes, lambda c: c - mean)))
+    serial = 2 * _upper_tail(F.abs(_with(centred, correlation)) * F.sqrt(n))
     return F.least(3 * F.least(uneven, clustered, serial), F.lit(1.0))
 
 
@@ -98,7 +120,8 @@ def _tested(text: Column) -> Column:
 
 def text_bins(docs: DataFrame, text: str = "text") -> dict[int, int]:
     """For each length class, the lowest bin of p-values that counts as text (Benjamini and Hochberg's rule)."""
-    tokens = docs.select(F.explode(_tested(F.coalesce(F.col(text), F.lit("")))).alias("t"))
+    # The outer form tests each text once; the plain one would test it again to leave texts without tokens out.
+    tokens = docs.select(F.explode_outer(_tested(F.coalesce(F.col(text), F.lit("")))).alias("t")).where("t is not null")
     counts: dict[int, dict[int, int]] = {}
     for size, bin_, n in tokens.groupBy("t.size", "t.bin").count().collect():  # a few hundred rows at most
         counts.setdefault(size, {})[bin_] = n
@@ -126,10 +149,18 @@ def secret_spans(text: Column, cutoffs: dict[int, int]) -> Column:
         return F.array_sort(forms)
     limit = F.create_map(*[F.lit(x) for pair in cutoffs.items() for x in pair])
     random = F.filter(_tested(text), lambda t: t["bin"] < F.coalesce(limit[t["size"]], F.lit(0)))
-    both = F.struct(forms.alias("forms"), named(random, len(FORMS), "random").alias("random"))
-    joined = F.transform(F.array(both), lambda b: F.concat(b["forms"], F.filter(  # one element, so that each is found once
-        b["random"], lambda r: ~F.exists(b["forms"], lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])))))
-    return F.array_sort(joined[0])
+    return _with(F.array_sort(F.concat(forms, named(random, len(FORMS), "random"))), _without_doubles)
+
+
+def _without_doubles(spans: Column) -> Column:
+    """Sorted ``spans`` without the random ones that overlap a known form."""
+    known = lambda x: x["rank"] < len(FORMS)
+    before = _running(F.transform(spans, lambda x: F.when(known(x), x["end"]).otherwise(0)), F.greatest)
+    after = F.reverse(_running(F.reverse(F.transform(
+        spans, lambda x: F.when(known(x), x["start"]).otherwise(2 ** 31 - 1))), F.least))
+    near = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+    return F.array_compact(F.zip_with(spans, near, lambda x, n: F.when(
+        known(x) | ((n["before"] <= x["start"]) & (n["after"] >= x["end"])), x)))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -145,17 +176,35 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 def redact_secrets(docs: DataFrame, text: str = "text", put: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``put``. Other texts, null ones included, and columns stay."""
     spans = secret_spans(F.coalesce(F.col(text), F.lit("")), text_bins(docs, text))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return docs.withColumn(text, _with(spans, lambda s: F.when(F.size(s) == 0, F.col(text)).otherwise(_replaced(F.col(text), s, put))))
+
 
-    def step(done: Column, x: Column) -> Column:
-        new = x["start"] >= done["at"]  # else it overlaps the one before
-        gap = F.substr(F.col(text), done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], gap, F.lit(put))).otherwise(done["out"]).alias("out"))
+def _replaced(text: Column, spans: Column, put: str) -> Column:
+    """``text`` with ``put`` in place of each of the sorted ``spans``; those that overlap are replaced as one.
 
-    clean = F.transform(F.array(spans), lambda s: F.when(F.size(s) == 0, F.col(text)).otherwise(F.aggregate(
-        s, start, step, lambda done: F.concat(done["out"], F.substr(F.col(text), done["at"] + 1)))))[0]
-    return docs.withColumn(text, clean)
+    Finding a place means walking there from the start of a string, so the text is first cut into stretches
+    of ``STRETCH`` spans.
+    """
+    def cut(body: Column, origin: Column, begin: Column, end: Column) -> Column:
+        return F.substr(body, begin - origin + 1, end - begin)
+
+    def rebuild(gaps: Column) -> Column:
+        def stretch(i: Column) -> Column:
+            return _with(F.slice(gaps, i * STRETCH + 1, F.lit(STRETCH)), lambda part: _with(
+                F.struct(part[0]["begin"].alias("at"), cut(
+                    text, F.lit(0), part[0]["begin"], F.element_at(part, -1)["end"]).alias("body")),
+                lambda b: F.array_join(F.transform(part, lambda g: F.concat(
+                    cut(b["body"], b["at"], g["begin"], g["end"]), F.lit(put))), "")))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(gaps) - 1) / STRETCH).cast("int")), stretch), "")
+
+    def whole(ends: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), ends)  # one more than there are spans
+        gaps = F.filter(F.zip_with(F.slice(begins, 1, F.size(ends)), spans, lambda b, x: F.struct(
+            b.alias("begin"), x["start"].alias("end"))), lambda g: g["begin"] <= g["end"])
+        return F.concat(_with(gaps, rebuild), F.substr(text, F.element_at(ends, -1) + 1))
+
+    return _with(_running(F.transform(spans, lambda x: x["end"]), F.greatest), whole)
 
 
 def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,5 +47,16 @@ def test_redaction_removes_secrets_only(spark):
     assert redact_secrets(docs).columns == docs.columns
 
 
+def test_many_secrets_in_one_text(spark):
+    """Made-up keys, more than one stretch of them, some inside an assignment and some at the very end."""
+    rng = random.Random(4)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32))
+    parts = [(f"é{i} ", ("token=" if i % 7 == 0 else "") + key()) for i in range(1500)]
+    docs = spark.createDataFrame([(1, "".join(a + b for a, b in parts))], "doc_id bigint, text string")
+    assert redact_secrets(docs).first().text == "".join(a + "[secret]" for a, _ in parts)
+    found = find_secrets(docs).first().secrets
+    assert len(found) == 1500 + 1500 // 7 + 1 and {x.kind for x in found} == {"assign", "hex"}
+
+
 def test_empty_table(no_documents):
     assert find_secrets(no_documents).count() == 0
