@@ -61,7 +61,7 @@ def load_rates(store: WarehouseStore, rate_lines: DataFrame, inputs: str = "") -
 
 
 def load_erp(store: WarehouseStore, erp: ErpExtract, unknown_product: str = "fallback", reject_bad_rows: bool = False,
-             inputs: str = "") -> None:
+             inputs: str = "", keep_incomplete: bool = False) -> None:
     """Add new dimension members and replace the ERP facts."""
     t = store.tables()
     loaded = model.load_dimensions(t, erp).tables
@@ -69,7 +69,8 @@ def load_erp(store: WarehouseStore, erp: ErpExtract, unknown_product: str = "fal
     # Read back, so that the facts look up the ids that were written.
     t = replace(t, **{name: store.load(folder, DIMENSION_TABLES[name]) for name, folder in changed.items()})
     stage = model.load_erp_facts(t, erp, unknown_product=unknown_product)
-    changed |= _write_facts(store, S.SOURCE_ERP, stage.extras["candidates"], reject_bad_rows, "erp_rows_written", counts := {})
+    changed |= _write_facts(store, S.SOURCE_ERP, stage.extras["candidates"], reject_bad_rows, "erp_rows_written", counts := {},
+                            keep_incomplete)
     if unknown_product == "reject":
         changed["unknown_products"] = store.write("unknown_products", stage.extras["unknown_products"])
     store.switch("erp", changed, {"unmatched_credits": 0, **stage.counts(), **counts}, inputs)
@@ -115,9 +116,11 @@ def with_fact_ids(rows: DataFrame, source: str) -> DataFrame:
 
 
 def _write_facts(store: WarehouseStore, source: str, rows: DataFrame, reject_bad_rows: bool, metric: str,
-                 counts: dict[str, int]) -> dict[str, str]:
+                 counts: dict[str, int], keep_incomplete: bool = False) -> dict[str, str]:
     """Write the loadable rows as the source's new facts, in one pass that also counts them and the rules that others break."""
     flagged = quality.rejected_rows(with_fact_ids(rows, source), source == S.SOURCE_JSON)
+    if keep_incomplete:
+        flagged = flagged.withColumn("errors", F.filter("errors", lambda rule: ~rule.endswith("_null")))
     seen = Observation()
     good = F.size("errors") == 0
     watched = flagged.observe(seen, F.count_if(good).alias("good"), F.count_if(~good).alias("bad"),
@@ -137,7 +140,8 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
                     rate_lines: DataFrame | None = None, months: DataFrame | None = None,
                     reset_first: bool = False, skip_sql: bool = False, skip_json: bool = False,
                     skip_fx: bool = False, reject_bad_rows: bool = False,
-                    unknown_product: str = "fallback", inputs: dict[str, str] | None = None) -> WarehouseStore:
+                    unknown_product: str = "fallback", inputs: dict[str, str] | None = None,
+                    keep_incomplete: bool = False) -> WarehouseStore:
     """Reset (optionally), then load rates, dimensions and ERP facts, JSON facts and the backfill.
 
     Inputs are lazy frames: ``erp`` (the ERP extract), ``rate_lines`` (rate-file
@@ -147,6 +151,7 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
     are written. With ``reject_bad_rows`` rows failing a check go to
     ``rejects_<source>`` instead of failing the run; rows of the monthly JSON
     always do, so that one bad sale never stops a load. With
+    ``keep_incomplete`` an ERP row that only lacks a required id is stored. With
     ``unknown_product='reject'`` ERP rows of an item that is no product go to
     ``unknown_products``.
 
@@ -171,7 +176,7 @@ def build_warehouse(spark: SparkSession, root: str, erp: ErpExtract | None = Non
     if not skip_sql and due("erp"):
         if erp is None:
             raise ValueError("ERP load asked for but no extract given")
-        load_erp(store, erp, unknown_product, reject_bad_rows, marks.get("erp", ""))
+        load_erp(store, erp, unknown_product, reject_bad_rows, marks.get("erp", ""), keep_incomplete)
     if not skip_json and due("json"):
         if months is None:
             raise FileNotFoundError("monthly JSON input missing")
@@ -193,7 +198,8 @@ def file_mark(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str
 
 
 def build_from_folder(spark: SparkSession, root: str, folder: str, reset_first: bool = True,
-                      skip_sql: bool = False, skip_json: bool = False, skip_fx: bool = False) -> WarehouseStore:
+                      skip_sql: bool = False, skip_json: bool = False, skip_fx: bool = False,
+                      reject_bad_rows: bool = False, keep_incomplete: bool = False) -> WarehouseStore:
     """Run the job on the input tables stored in ``folder`` (rate file and summaries as tables).
 
     Without a reset, only stages whose input has changed run again, and those after them.
@@ -208,18 +214,21 @@ def build_from_folder(spark: SparkSession, root: str, folder: str, reset_first:
         spark, root, None if skip_sql else read_erp(spark, folder),
         read_rate_lines(spark, folder) if files["rates"] else None,
         read_month_table(spark, folder) if files["json"] else None,
-        reset_first, skip_sql, skip_json, skip_fx, inputs=marks)
+        reset_first, skip_sql, skip_json, skip_fx, reject_bad_rows, inputs=marks, keep_incomplete=keep_incomplete)
 
 
 def shared_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:
     """The warehouse of a folder's tables, kept below the checkpoint root.
 
     Reports call this. The first call of a process loads it; later ones find it
-    there and load only what has changed in the folder since.
+    there and load only what has changed in the folder since. Sales of an unknown
+    customer are kept, so that reports and checks show them; values too large to
+    store are set aside.
     """
     name = hashlib.sha256(folder.encode()).hexdigest()[:16]
     root = f"{checkpoint_root(spark).rstrip('/')}/warehouse-{name}"
-    store = build_from_folder(spark, root, folder, reset_first=root not in _LOADED)
+    store = build_from_folder(spark, root, folder, reset_first=root not in _LOADED,
+                              reject_bad_rows=True, keep_incomplete=True)
     _LOADED.add(root)
     return store
 
