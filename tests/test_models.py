@@ -47,3 +47,9 @@ def test_credit_propensity_auc(spark):
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined)
     assert auc >= 0.65, auc
+
+
+def test_credit_propensity_scores_stored_features(spark):
+    # Fitting runs the plan several times, so its joins must lie behind it: scoring only reads columns.
+    plan = models.credit_propensity(spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan, plan
