@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import times_rate
 from starmart.functions.numbers import plain_number
+from starmart.functions.text import strip_text
 from starmart.operators.calendar import rates_to_calendar
 from starmart.operators.dimensions import CUSTOMER, insert_new, seeded_dimension
 from starmart.operators.facts import json_fact_rows
 from starmart.operators.quality import storable
+from starmart.plans import credits
+from starmart.session import ROWS_PER_TASK, deal_out
+from tests.extract import write_extract
 
 
 def test_every_new_member_gets_one_id_in_key_order(spark):
@@ -62,3 +66,22 @@ def test_monthly_sales_are_valued_exactly_and_only_storable_ones_fit(spark):
             usd = Decimal(q) * Decimal(p)
             wanted = [x.quantize(Decimal("0.000001"), "ROUND_HALF_UP") for x in (usd, usd * rate)]
         assert [facts[i].total_usd, facts[i].total_crc] == wanted and facts[i].fits
+
+
+def test_rows_are_dealt_out_by_their_number(spark):
+    # Ten times the rows make ten times the tasks, not larger ones.
+    few, many = (deal_out(spark.range(10), n * ROWS_PER_TASK, "id").rdd.getNumPartitions() for n in (40, 400))
+    assert (few, many) == (40, 400)
+
+
+def test_groupings_by_line_run_in_tasks_of_bounded_size(spark, scratch):
+    folder = write_extract(spark, scratch)
+    for query in (credits.over_credited_lines,):
+        assert "REPARTITION_BY_NUM" in query(spark, folder)._jdf.queryExecution().executedPlan().toString(), query
+
+
+def test_edge_white_space_of_any_kind_is_removed(spark):
+    # Texts made up for the test: every character below U+3100 that Java's regular expressions call white space, and its neighbours.
+    texts = [f"{chr(c)}a{chr(c)}b{chr(c)}" for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(strip_text("t") != F.regexp_replace("t", r"(?U)^\s+|\s+$", "")).count() == 0
