@@ -14,7 +14,7 @@ from starmart.operators.calendar import rates_to_calendar
 from starmart.operators.dimensions import CUSTOMER, insert_new, seeded_dimension
 from starmart.operators.facts import json_fact_rows
 from starmart.operators.quality import storable
-from starmart.plans import credits, reports
+from starmart.plans import credits, netting, reports
 from starmart.session import ROWS_PER_TASK, deal_out
 from tests.extract import write_extract
 
@@ -76,7 +76,7 @@ def test_rows_are_dealt_out_by_their_number(spark):
 
 def test_groupings_by_line_run_in_tasks_of_bounded_size(spark, scratch):
     folder = write_extract(spark, scratch)
-    for query in (reports.basket_pairs, credits.over_credited_lines):
+    for query in (reports.basket_pairs, credits.over_credited_lines, netting.net_sales):
         assert "REPARTITION_BY_NUM" in query(spark, folder)._jdf.queryExecution().executedPlan().toString(), query
 
 
