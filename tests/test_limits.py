@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import times_rate
 from starmart.functions.numbers import plain_number
-from starmart.functions.text import strip_text
+from starmart.functions.text import WHITE_SPACE, normalize_key, strip_text
 from starmart.operators.calendar import rates_to_calendar
 from starmart.operators.dimensions import CUSTOMER, insert_new, seeded_dimension
 from starmart.operators.facts import json_fact_rows
@@ -85,3 +85,10 @@ def test_edge_white_space_of_any_kind_is_removed(spark):
     texts = [f"{chr(c)}a{chr(c)}b{chr(c)}" for c in range(1, 0x3100) if not 0xD800 <= c < 0xE000]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert df.where(strip_text("t") != F.regexp_replace("t", r"(?U)^\s+|\s+$", "")).count() == 0
+
+
+def test_codes_are_stripped_at_either_end_whatever_the_other_end_is(spark):
+    ends = ["", "a", "~", "\x7f", "\x01", "é", *WHITE_SPACE]
+    texts = [None, *(f"{first}k k{last}" for first in ends for last in ends), *ends]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", normalize_key("t").alias("key"))
+    assert {r.t: r.key for r in got.collect()} == {t: t and (t.strip(WHITE_SPACE).upper() or None) or None for t in texts}
