@@ -11,14 +11,13 @@ from starmart.operators import calendar as cal
 from starmart.operators import dimensions as dims
 from starmart.operators import quality
 from starmart.plans import model, warehouse
-from starmart.sources import read_erp, read_month_table, read_rate_lines
+from starmart.sources import read_erp, read_rate_lines
 
 
 def _candidate_facts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, model.Tables]:
-    """ERP and JSON fact rows with ids, as a load would write them (before checks), and the warehouse's tables."""
-    t = warehouse.shared_warehouse(spark, folder).tables()
-    erp = model.load_erp_facts(t, read_erp(spark, folder)).extras["candidates"]
-    return erp, model.load_json_facts(t, read_month_table(spark, folder)).extras["candidates"], t
+    """ERP and JSON fact rows with ids, as the load made them (before checks), and the warehouse's tables."""
+    store = warehouse.shared_warehouse(spark, folder)
+    return *(warehouse.loaded_rows(store, source) for source in (S.SOURCE_ERP, S.SOURCE_JSON)), store.tables()
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
-from starmart.plans import catalog, warehouse
+from starmart.plans import catalog, checks, warehouse
 from starmart.plans.store import WarehouseStore
 from starmart.sources import read_erp, read_month_table, read_rate_lines
 from tests.extract import write_extract
@@ -73,6 +75,18 @@ def test_only_changed_inputs_are_loaded_again(spark, folder):
     assert {r for r in facts(store) if r[0].startswith("20")} == {("2024-01-A", 20240101, "C_JSON", "A", None, 1.0, 1.0, 500.5)}
 
 
+def test_checks_read_the_rows_that_the_load_made(spark, folder):
+    # Made up: a line sent twice, whose quantities together are too large to store.
+    line = (2, 5, "B", Decimal(6 * 10**14), Decimal(1))
+    spark.createDataFrame([line, line], S.INVOICE_LINE).write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
+    found = checks.check_decimal_range(spark, folder)
+    assert {tuple(r) for r in found.collect()} == {("quantity", 1), ("total_usd", 0), ("total_crc", 0)}
+    assert {(r.source_doc_id, *r.errors) for r in checks.load_with_rejects(spark, folder).collect()} == {
+        ("102", "decimal_overflow"), ("103", "idCustomer_null")}
+    # The documents are netted once, by the load.
+    assert not [f for f in found.inputFiles() if "invoice_lines" in f]
+
+
 @pytest.mark.parametrize("table, run", [
     ("calendar", lambda s, f: warehouse.load_rates(s, read_rate_lines(s.spark, f).withColumn("tipocambio_usd_crc", F.lit("1")))),
     (S.SOURCE_ERP, lambda s, f: warehouse.load_erp(s, read_erp(s.spark, f), reject_bad_rows=True)),
