@@ -87,6 +87,24 @@ def test_checks_read_the_rows_that_the_load_made(spark, folder):
     assert not [f for f in found.inputFiles() if "invoice_lines" in f]
 
 
+def test_errors_are_listed_for_bad_rows_only(spark, folder):
+    plans = {}
+
+    class Watching(WarehouseStore):
+        def write(self, name, rows):
+            plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(name, rows)
+
+    store = Watching(spark, f"{folder}/w")
+    warehouse.reset(store)
+    warehouse.load_erp(store, read_erp(spark, folder), reject_bad_rows=True)
+    # The pass over all rows stops twice to count them, and builds no list of broken rules.
+    assert plans[S.SOURCE_ERP].count("CollectMetrics") == 2 and "idCustomer_null" not in plans[S.SOURCE_ERP]
+    assert [tuple(r) for r in store.read(f"rejects_{S.SOURCE_ERP}").collect()] == [("103", ["idCustomer_null"])]
+    assert {k: store.counts()[k] for k in ("rows_before_netting", "net_rows", "erp_rows_written")} == {
+        "rows_before_netting": 5, "net_rows": 4, "erp_rows_written": 3}
+
+
 @pytest.mark.parametrize("table, run", [
     ("calendar", lambda s, f: warehouse.load_rates(s, read_rate_lines(s.spark, f).withColumn("tipocambio_usd_crc", F.lit("1")))),
     (S.SOURCE_ERP, lambda s, f: warehouse.load_erp(s, read_erp(s.spark, f), reject_bad_rows=True)),
