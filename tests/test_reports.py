@@ -76,3 +76,14 @@ def test_matcher_accuracy_equals_a_plain_comparison(spark):
             unknown_line=c.base_line is None or c.base_line < 0, right_month=sale is not None and (booked.year, booked.month) == (sale.year, sale.month))
     got = {r.year: {k: v for k, v in r.asDict().items() if k != "year"} for r in credits.matcher_accuracy(spark, folder).collect()}
     assert got == {y: dict(c) for y, c in wanted.items()}
+
+
+def test_growth_over_the_year_before_values_sales_once(spark):
+    growth = reports.yoy_growth_by_brand(spark, sf_dir("0.001"))
+    rows = {(r.brand, r.year): r for r in growth.collect()}
+    assert rows
+    for (brand, year), r in rows.items():
+        before = rows.get((brand, year - 1))
+        assert r.prev_crc == (before.crc if before else None)
+        assert (r.growth is None) if not r.prev_crc else abs(r.growth - (float(r.crc) / float(r.prev_crc) - 1)) < 1e-9
+    assert growth._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [brand") == 1
