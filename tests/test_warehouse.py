@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
-from starmart.plans import catalog, checks, warehouse
+from starmart.operators import facts as fact_rows
+from starmart.plans import catalog, checks, model, warehouse
 from starmart.plans.store import WarehouseStore
 from starmart.sources import read_erp, read_month_table, read_rate_lines
 from tests.extract import write_extract
@@ -105,6 +106,18 @@ def test_errors_are_listed_for_bad_rows_only(spark, folder):
         "rows_before_netting": 5, "net_rows": 4, "erp_rows_written": 3}
 
 
+def test_facts_look_up_their_ids_without_a_nested_loop(spark):
+    t = model.reset(spark)
+    erp = spark.createDataFrame([(20240101, "C1", "A", "7", "USD")],
+                                "date_key int, customer_code string, item_code string, salesperson_code string, currency string")
+    js = spark.createDataFrame([(20240101, "A", 1, 1, 1, "x")],
+                               "date_key int, item_code string, quantity int, total_usd int, total_crc int, source_doc_id string")
+    found = [fact_rows.lookup_ids(erp, t.customer, t.product, t.salesperson, t.currency, t.warehouse),
+             fact_rows.json_fact_with_ids(js, t.product, t.customer, t.currency)]
+    assert [r.idProduct for r in found[0].collect()] == [1]  # the fallback
+    assert not [f for f in found if "NestedLoop" in f._jdf.queryExecution().executedPlan().toString()]
+
+
 @pytest.mark.parametrize("table, run", [
     ("calendar", lambda s, f: warehouse.load_rates(s, read_rate_lines(s.spark, f).withColumn("tipocambio_usd_crc", F.lit("1")))),
     (S.SOURCE_ERP, lambda s, f: warehouse.load_erp(s, read_erp(s.spark, f), reject_bad_rows=True)),
