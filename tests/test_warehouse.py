@@ -118,6 +118,28 @@ def test_facts_look_up_their_ids_without_a_nested_loop(spark):
     assert not [f for f in found if "NestedLoop" in f._jdf.queryExecution().executedPlan().toString()]
 
 
+def test_a_backfill_rewrites_only_sales_without_a_crc_total(spark, folder):
+    written = {}
+
+    class Watching(WarehouseStore):
+        def write(self, name, rows):
+            written[name] = {r.source_doc_id for r in rows.collect()}
+            return super().write(name, rows)
+
+    store = warehouse.build_warehouse(spark, f"{folder}/w", read_erp(spark, folder), months=read_month_table(spark, folder),
+                                      reset_first=True, reject_bad_rows=True)  # without rates
+    # The rates arrive in two deliveries.
+    for day, sales, total in (("2023-12-01", "2023-12-B", 1), ("2024-01-01", "101", 4)):
+        rates = spark.createDataFrame([(2, day, "500.5")], S.RATE_LINES)
+        warehouse.load_rates(store, rates)
+        assert warehouse.fill_crc(Watching(spark, store.root)) == total
+        assert sales in set().union(*written.values()) and "102" not in set().union(*written.values())
+    kept = ERP - {r for r in ERP if r[0] == "103"}
+    filled = {"2023-12-B": 1001.0, "2024-01-NEW": 166.833167}  # from the stored USD totals
+    assert facts(store) == kept | {(*r[:7], filled.get(r[0], r[7])) for r in JSON}
+    assert warehouse.fill_crc(Watching(spark, store.root)) == 0
+
+
 @pytest.mark.parametrize("table, run", [
     ("calendar", lambda s, f: warehouse.load_rates(s, read_rate_lines(s.spark, f).withColumn("tipocambio_usd_crc", F.lit("1")))),
     (S.SOURCE_ERP, lambda s, f: warehouse.load_erp(s, read_erp(s.spark, f), reject_bad_rows=True)),
